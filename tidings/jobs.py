@@ -42,9 +42,13 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+# Tables that grow with the data; the dimension and the dictionary stay small.
+_GROWING = ("feed_lines", "headlines")
+
+
 def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     prepare(spark)
-    return [t.spread(t.read_table(spark, root, n)) if n == "feed_lines" else t.read_table(spark, root, n) for n in names]
+    return [t.spread(t.read_table(spark, root, n)) if n in _GROWING else t.read_table(spark, root, n) for n in names]
 
 
 def _posts(spark: SparkSession, root: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidings import schemas
+from tidings.functions.plan import computed_once
 
 # Characters stripped from both ends of a token before matching.
 TOKEN_EDGE = r"""^[.,:;!?"'()\[\]]+|[.,:;!?"'()\[\]]+$"""
@@ -89,7 +90,7 @@ def entity_matches(docs: DataFrame, gazetteer: DataFrame, key_col: str, text_col
     """
     gaz = prepare_gazetteer(gazetteer)
     n_surfaces, max_tokens = _gazetteer_stats(gaz)
-    base = docs.select(F.col(key_col).alias("_key"), tokens(F.col(text_col)).alias("_tok"))
+    base = docs.select(F.col(key_col).alias("_key"), computed_once(tokens(F.col(text_col))).alias("_tok"))
     schema = T.StructType([T.StructField(key_col, docs.schema[key_col].dataType), T.StructField("entities", schemas.ENTITIES)])
     if max_tokens == 0:
         return docs.sparkSession.createDataFrame([], schema)

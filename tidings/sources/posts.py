@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings import schemas
+from tidings.functions.plan import computed_once
 
 # Reject reasons, in the order they are checked; the first that applies is reported.
 REASONS = ["malformed", "missing_id", "bad_id", "missing_date", "bad_date", "missing_url", "bad_counter"]
@@ -63,13 +64,11 @@ def classify_lines(feed: DataFrame, wide_counters: bool = False) -> DataFrame:
     ``wide_counters`` reads integer counters as 64-bit and does not reject out-of-range ones,
     for checking a batch against the table's 32-bit columns before writing it.
     """
-    # The parsed value comes out of a one-element generator: a filter on the reason can then
-    # not be pushed below the parse and inline it into every branch of the reason, so each
-    # line is parsed exactly once.
+    # Each line is parsed exactly once, however many checks and fields read the document.
     parsed = feed.select(
         "file_path", "line_no", "account", "landed_at",
         F.col("value").rlike(r"^\s*\{").alias("_object"),
-        F.explode(F.array(F.call_function("try_parse_json", F.col("value")))).alias("v"),
+        computed_once(F.call_function("try_parse_json", F.col("value"))).alias("v"),
     )
     vid, vdate, vurl = _field("id"), _field("date"), _field("url")
     date_text = F.call_function("try_variant_get", vdate, F.lit("$"), F.lit("string"))
