@@ -118,7 +118,9 @@ def entity_matches(docs: DataFrame, gazetteer: DataFrame, key_col: str, text_col
     per_key = matched.groupBy("_key").agg(
         F.array_distinct(F.collect_list(F.struct("start", "n", "label", "lemma"))).alias("m")
     )
-    return per_key.select(F.col("_key").alias(key_col), _resolve_overlaps(F.col("m")).alias("entities"))
+    # The chosen spans are their own column, so the per-match lookup does not redo the choice.
+    chosen = per_key.select("_key", "m", computed_once(_chosen_spans(F.col("m"))).alias("p"))
+    return chosen.select(F.col("_key").alias(key_col), _entities_of(F.col("m"), F.col("p")).alias("entities"))
 
 
 def with_entities(df: DataFrame, gazetteer: DataFrame, key_col: str = "id", text_col: str = "headline") -> DataFrame:
@@ -138,11 +140,10 @@ def annotate_with_gazetteer(docs: DataFrame, gazetteer: DataFrame, id_col: str =
     return with_entities(docs.select(id_col, text_col), gazetteer, id_col, text_col).select(id_col, "entities")
 
 
-def _resolve_overlaps(matches: Column) -> Column:
-    """Greedy choice among matches: longest span first, earliest start on ties, no overlap.
+def _chosen_spans(matches: Column) -> Column:
+    """Greedy choice among match spans: longest first, earliest start on ties, no overlap.
 
-    A surface with several (label, lemma) pairs yields one entity per pair, ordered by label
-    then lemma. Output is ordered by start.
+    Spans are ``(k, s)`` with k = -length, so an ascending sort puts the longest first.
     """
     spans = F.array_sort(
         F.array_distinct(F.transform(matches, lambda m: F.struct((-m["n"]).alias("k"), m["start"].alias("s")))),
@@ -152,16 +153,16 @@ def _resolve_overlaps(matches: Column) -> Column:
     def overlaps(a: Column, b: Column) -> Column:
         return (a["s"] < b["s"] - b["k"]) & (b["s"] < a["s"] - a["k"])
 
-    picked = F.aggregate(
+    return F.aggregate(
         spans,
         empty_spans,
-        lambda acc, sp: F.when(F.exists(acc, lambda c: overlaps(c, sp)), acc).otherwise(
-            F.concat(acc, F.array(sp))
-        ),
-    )
-    kept = F.filter(
-        matches, lambda m: F.exists(picked, lambda c: (c["s"] == m["start"]) & (c["k"] == -m["n"]))
+        lambda acc, sp: F.when(F.exists(acc, lambda c: overlaps(c, sp)), acc).otherwise(F.concat(acc, F.array(sp))),
     )
+
+
+def _entities_of(matches: Column, picked: Column) -> Column:
+    """The entities of the chosen spans, ordered by start, then label and lemma."""
+    kept = F.filter(matches, lambda m: F.exists(picked, lambda c: (c["s"] == m["start"]) & (c["k"] == -m["n"])))
     ordered = F.array_sort(
         F.transform(kept, lambda m: F.struct(m["start"].alias("s"), m["label"].alias("label"), m["lemma"].alias("lemma")))
     )

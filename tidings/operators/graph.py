@@ -48,7 +48,7 @@ def pagerank(
     dst: str = "dst",
     weight: str = "weight",
     damping: float = 0.85,
-    tol: float = 1e-9,
+    tol: float = 1e-8,
     max_rounds: int = 400,
     check_every: int = 10,
 ) -> DataFrame:
@@ -62,17 +62,20 @@ def pagerank(
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     e = edges.groupBy(F.col(src).alias("u"), F.col(dst).alias("v")).agg(F.sum(weight).cast("double").alias("w"))
     out_w = e.groupBy("u").agg(F.sum("w").alias("ow"))
-    e = e.join(out_w, "u").select("u", "v", (F.col("w") / F.col("ow")).alias("p")).checkpoint()
-    nodes = e.select(F.col("u").alias("node")).union(e.select(F.col("v").alias("node"))).distinct().checkpoint()
+    # Edges and ranks are both hash-partitioned by node, so a round shuffles only the inflow.
+    e = e.join(out_w, "u").select("u", "v", (F.col("w") / F.col("ow")).alias("p")).repartition(parts, "u").checkpoint()
+    nodes = e.select(F.col("u").alias("node")).union(e.select(F.col("v").alias("node"))).distinct()
+    nodes = nodes.repartition(parts, "node").checkpoint()
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(None).cast("double"))
     base = (1.0 - damping) / n
     x = nodes.select("node", F.lit(1.0 / n).alias("x"))
     for i in range(1, max_rounds + 1):
-        inflow = e.join(x.select(F.col("node").alias("u"), "x"), "u").groupBy(F.col("v").alias("node")).agg(
+        inflow = e.join(x.withColumnRenamed("node", "u"), "u").groupBy(F.col("v").alias("node")).agg(
             F.sum(F.col("x") * F.col("p")).alias("_in")
         )
         new = x.join(inflow, "node", "left").select(
