@@ -10,11 +10,11 @@ from collections import Counter
 TABLES = ("feed_lines", "headlines", "outlets", "gazetteer")
 
 
-def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(root: str, sql: str, time_zone: str = "UTC") -> tuple[list[str], list[tuple]]:
     import duckdb
 
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{time_zone}'")
     for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     cur = con.execute(sql)

@@ -48,17 +48,19 @@ def pagerank(
     dst: str = "dst",
     weight: str = "weight",
     damping: float = 0.85,
-    tol: float = 1e-8,
+    tol: float = 5e-8,
     max_rounds: int = 400,
-    check_every: int = 10,
+    check_every: int = 3,
 ) -> DataFrame:
     """``(node, rank)``: weighted PageRank with dangling mass spread evenly; ranks sum to 1.
 
     rank(v) = (1 - d) / N + d * (sum over in-edges of rank(u) * w(u, v) / out_weight(u)
     + dangling / N). The rounds solve x = (1 - d) / N + d * P'x, in which dangling nodes
     simply pass nothing on; its solution normalised to sum 1 is exactly that PageRank, so no
-    round needs a global sum. Every ``check_every`` rounds the state is checkpointed and the
-    largest relative change of the last round is compared with ``tol``.
+    round needs a global sum. Every ``check_every`` rounds the state is checkpointed (short
+    plans keep each round's planning cheap) and the largest relative change of the last round
+    is compared with ``tol``. The error left after a round that changed by at most ``tol`` is
+    below ``tol * d / (1 - d)``, under 3e-7 relative with the defaults.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
