@@ -99,3 +99,17 @@ def test_stream_equals_one_cycle_per_file(spark, workdir, steps):
     got = sorted(r["id"] for r in table.read().where("id >= 100").collect())
     assert got == expected
     assert table.read().groupBy("id").count().where("count > 1").count() == 0
+
+
+def test_incremental_ingest_selects_what_the_reference_selects(spark, sf001):
+    from compare import duckdb_rows
+    from tidings import jobs
+    from tidings.plans import reference_sql
+
+    sql = reference_sql.load("ingest_counts")
+    fresh_sql = sql[: sql.index("per AS (")].rstrip().rstrip(",") + "\nSELECT id, account, url, date, like_count FROM fresh"
+    _, expected = duckdb_rows(sf001, fresh_sql)
+    got = jobs.incremental_ingest(spark, sf001).select("id", "account", "url", "date", "likes").collect()
+    want = {r[0]: (r[1], r[2], r[3].timestamp(), r[4]) for r in expected}
+    have = {r[0]: (r[1], r[2], r[3].replace(tzinfo=__import__("datetime").timezone.utc).timestamp(), r[4]) for r in got}
+    assert have == want
