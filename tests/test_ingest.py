@@ -1,5 +1,7 @@
 """The ingest cycle, all-or-nothing appends and the ingest stream, on invented feeds."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,5 +113,5 @@ def test_incremental_ingest_selects_what_the_reference_selects(spark, sf001):
     _, expected = duckdb_rows(sf001, fresh_sql)
     got = jobs.incremental_ingest(spark, sf001).select("id", "account", "url", "date", "likes").collect()
     want = {r[0]: (r[1], r[2], r[3].timestamp(), r[4]) for r in expected}
-    have = {r[0]: (r[1], r[2], r[3].replace(tzinfo=__import__("datetime").timezone.utc).timestamp(), r[4]) for r in got}
+    have = {r[0]: (r[1], r[2], r[3].replace(tzinfo=dt.timezone.utc).timestamp(), r[4]) for r in got}
     assert have == want
