@@ -47,11 +47,18 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
-def batch_fingerprint(batch: DataFrame, keys: list[str] | None = None) -> str:
-    """A content id of a batch: row count and an order-independent hash of its key columns."""
+def batch_size_and_fingerprint(batch: DataFrame, keys: list[str] | None = None) -> tuple[int, str]:
+    """Row count and a content id of a batch (an order-independent hash of its key columns),
+    from one aggregate."""
     cols = [F.col(k) for k in (keys or ["id"])]
     row = batch.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h")).collect()[0]
-    return f"{int(row['n'])}-{int(row['h'] or 0) % (1 << 64):016x}"
+    n = int(row["n"])
+    return n, f"{n}-{int(row['h'] or 0) % (1 << 64):016x}"
+
+
+def batch_fingerprint(batch: DataFrame, keys: list[str] | None = None) -> str:
+    """A content id of a batch: row count and an order-independent hash of its key columns."""
+    return batch_size_and_fingerprint(batch, keys)[1]
 
 
 class FactTable:

@@ -26,7 +26,7 @@ from tidings.operators.cursors import (
     posts_since_file_cursor,
 )
 from tidings.operators.quality import check_constraints
-from tidings.operators.writes import BatchRejected, FactTable, batch_fingerprint
+from tidings.operators.writes import BatchRejected, FactTable, batch_size_and_fingerprint
 from tidings.sources.posts import classify_lines, rejects
 
 
@@ -83,10 +83,11 @@ def append_batch(table: FactTable, batch: DataFrame, batch_id: str | None = None
     """
     staging = table.stage(batch)
     staged = table.read_staged(staging)
-    if staged.isEmpty():
+    n, fingerprint = batch_size_and_fingerprint(staged)
+    if n == 0:
         table.discard(staging)
         return batch_id, False, None
-    bid = batch_id or batch_fingerprint(staged)
+    bid = batch_id or fingerprint
     if table.has_batch(bid):
         table.discard(staging)
         return bid, False, table.batch_path(bid)
@@ -124,8 +125,9 @@ def run_cycle(
         rej_path = None
         if rejects_dir is not None:
             bad = rejects(classified)
-            if not bad.isEmpty():
-                rej_path = f"{rejects_dir.rstrip('/')}/batch={batch_fingerprint(bad, ['file_path', 'line_no'])}"
+            n_bad, fingerprint = batch_size_and_fingerprint(bad, ["file_path", "line_no"])
+            if n_bad:
+                rej_path = f"{rejects_dir.rstrip('/')}/batch={fingerprint}"
                 bad.write.mode("overwrite").parquet(rej_path)
         appended = table.read_staged(path) if published else table.spark.createDataFrame([], table.schema)
         counts = ingest_counts(appended, cursors)
