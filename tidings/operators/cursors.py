@@ -35,19 +35,25 @@ def tracked_accounts(outlets: DataFrame) -> DataFrame:
     return outlets.where(~F.col("importance").eqNullSafe("international")).select("account").distinct()
 
 
-def account_cursors(headlines: DataFrame, outlets: DataFrame, backfill_new: bool = True) -> DataFrame:
+def account_cursors(
+    headlines: DataFrame, outlets: DataFrame, backfill_new: bool = True, marks: DataFrame | None = None
+) -> DataFrame:
     """``(account, date)`` cursors of one cycle.
 
     Every stored account keeps its high-water mark (also accounts missing from ``outlets``).
     With ``backfill_new`` a tracked account with nothing stored starts at 1900-01-01 UTC; without
     it, those sentinel rows appear only while the whole table is empty, as the original poller
     behaved (so an outlet added later is never polled).
+
+    ``marks`` may pass the high-water marks when they are already known (a table that keeps
+    per-batch summaries), which saves scanning ``headlines``.
     """
-    marks = latest_per_account(headlines)
+    if marks is None:
+        marks = latest_per_account(headlines)
     tracked = tracked_accounts(outlets)
     if backfill_new:
         fresh = tracked.join(marks.select("account"), "account", "left_anti")
-    elif headlines.isEmpty():
+    elif marks.isEmpty():
         fresh = tracked
     else:
         return marks.select("account", "date")

@@ -65,7 +65,10 @@ class FactTable:
     """An append-only table: read-only seed files plus published batch folders under ``root``.
 
     ``seeds`` are earlier snapshots the table starts from (never written to); every append
-    publishes one ``root/batch=<id>`` folder.
+    publishes one ``root/batch=<id>`` folder. Each batch folder also carries ``_marks``: the
+    newest ``date`` per ``account`` of that batch, published by the same rename as the data, so
+    the per-account high-water marks of the whole table are read from these small summaries
+    instead of a scan of the table. Seeds get their summary computed once and kept in the root.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema=schemas.HEADLINES, seeds: list[str] | None = None):
@@ -111,8 +114,46 @@ class FactTable:
         staging = f"{self.root}/_staging-{label}-{uuid.uuid4().hex[:12]}"
         out = batch.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
         out.write.mode("errorifexists").parquet(staging)
+        if self._keeps_marks():
+            _marks_of(self.read_staged(staging)).coalesce(1).write.parquet(f"{staging}/_marks")
         return staging
 
+    def _keeps_marks(self) -> bool:
+        names = self.schema.fieldNames()
+        return "account" in names and "date" in names
+
+    def marks(self) -> DataFrame:
+        """``(account, date)``: the newest stored ``date`` of every account in the table."""
+        import hashlib
+        import uuid
+
+        parts = []
+        for seed in self.seeds:
+            cached = f"{self.root}/_seed_marks-{hashlib.sha1(seed.encode()).hexdigest()[:16]}"
+            if not path_exists(self.spark, cached):
+                tmp = f"{cached}.tmp-{uuid.uuid4().hex[:8]}"
+                _marks_of(self.spark.read.schema(self.schema).parquet(seed)).coalesce(1).write.parquet(tmp)
+                rename(self.spark, tmp, cached)
+            parts.append(self.spark.read.schema(schemas.CURSORS).parquet(cached))
+        for batch in self._batch_dirs():
+            summary = f"{batch}/_marks"
+            if path_exists(self.spark, summary):
+                parts.append(self.spark.read.schema(schemas.CURSORS).parquet(summary))
+            else:
+                parts.append(_marks_of(self.spark.read.schema(self.schema).parquet(batch)))
+        if not parts:
+            return self.spark.createDataFrame([], schemas.CURSORS)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return _marks_of(out)
+
+    def _batch_dirs(self) -> list[str]:
+        if not path_exists(self.spark, self.root):
+            return []
+        fs, p = _fs(self.spark, self.root)
+        return sorted(str(s.getPath()) for s in fs.listStatus(p) if s.getPath().getName().startswith("batch="))
+
     def read_staged(self, staging: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(staging)
 
@@ -129,6 +170,10 @@ class FactTable:
         delete_own(self.spark, staging)
 
 
+def _marks_of(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("account").agg(F.max("date").alias("date")).select("account", "date")
+
+
 def swap_in(spark: SparkSession, df: DataFrame, target: str, write) -> DataFrame:
     """Replace the folder ``target`` by the output of ``write(df, path)`` atomically.
 

@@ -30,8 +30,26 @@ from tidings.operators.writes import BatchRejected, FactTable, batch_size_and_fi
 from tidings.sources.posts import classify_lines, rejects
 
 
+def _stored_ids_in_range(stored: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Stored ids between the smallest and largest candidate id.
+
+    Exact for the anti-join (a stored id equal to a candidate lies in that range) and cheap to
+    read when the table is written in id order, as time-ordered post ids arrive: Parquet
+    statistics then skip every row group outside the range.
+    """
+    lo, hi = candidates.agg(F.min("id"), F.max("id")).collect()[0]
+    if lo is None:
+        return stored.select("id").limit(0)
+    return stored.select("id").where(F.col("id").between(lo, hi))
+
+
 def new_posts(
-    posts: DataFrame, stored: DataFrame, outlets: DataFrame, sequential_files: bool = False, backfill_new: bool = True
+    posts: DataFrame,
+    stored: DataFrame,
+    outlets: DataFrame,
+    sequential_files: bool = False,
+    backfill_new: bool = True,
+    marks: DataFrame | None = None,
 ) -> DataFrame:
     """One row per post id that a cycle appends, at its earliest landing.
 
@@ -39,11 +57,12 @@ def new_posts(
     order, so a later file is compared with the cursor an earlier file has already moved; a
     stream uses it to get the same rows however its files are grouped into micro-batches.
     """
-    cursors = account_cursors(stored, outlets, backfill_new)
+    cursors = account_cursors(stored, outlets, backfill_new, marks)
     if sequential_files:
-        unseen = posts.join(stored.select("id"), "id", "left_anti")
+        unseen = posts.join(_stored_ids_in_range(stored, posts), "id", "left_anti")
         return earliest_landing(posts_since_file_cursor(unseen, cursors))
-    return drop_stored_posts(posts_since_cursor(posts, cursors), stored)
+    since = posts_since_cursor(posts, cursors)
+    return drop_stored_posts(since, _stored_ids_in_range(stored, since))
 
 
 def ingest_batch(
@@ -53,9 +72,10 @@ def ingest_batch(
     gazetteer: DataFrame,
     sequential_files: bool = False,
     backfill_new: bool = True,
+    marks: DataFrame | None = None,
 ) -> DataFrame:
     """The 18-column rows a cycle appends (not yet written)."""
-    fresh = new_posts(posts, stored, outlets, sequential_files, backfill_new)
+    fresh = new_posts(posts, stored, outlets, sequential_files, backfill_new, marks)
     return clean_posts(fresh, gazetteer, unique_ids=True)
 
 
@@ -119,8 +139,9 @@ def run_cycle(
     try:
         posts = classified.where(F.col("reason").isNull()).drop("reason")
         stored = table.read()
-        cursors = account_cursors(stored, outlets, backfill_new)
-        batch = ingest_batch(posts, stored, outlets, gazetteer, sequential_files, backfill_new)
+        marks = table.marks()
+        cursors = account_cursors(stored, outlets, backfill_new, marks)
+        batch = ingest_batch(posts, stored, outlets, gazetteer, sequential_files, backfill_new, marks)
         bid, published, path = append_batch(table, batch, batch_id)
         rej_path = None
         if rejects_dir is not None:
