@@ -112,3 +112,16 @@ def test_token_helpers(spark, raw, tags, handles, repost):
     df = spark.createDataFrame([(raw,)], "t string")
     r = df.select(text.hashtags(F.col("t")), text.mentions(F.col("t")), text.is_repost(F.col("t"))).collect()[0]
     assert list(r[0]) == tags and list(r[1]) == handles and r[2] is repost
+
+
+def test_clean_posts_keys_agree(spark, odd):
+    from compare import diff
+    from tidings import jobs
+    from tidings.operators import cleaning
+
+    posts = jobs._posts(spark, odd)
+    gaz = jobs._tables(spark, odd, "gazetteer")[0]
+    by_line = cleaning.clean_posts(posts, gaz).collect()
+    by_text = cleaning.clean_posts(posts.drop("line_no"), gaz).collect()
+    assert len(by_line) == posts.count()
+    assert diff(by_line, by_text) == ""

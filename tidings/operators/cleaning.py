@@ -22,9 +22,12 @@ def clean_posts(posts: DataFrame, gazetteer: DataFrame, unique_ids: bool = False
     counters can still be checked for overflow before it is written.
 
     With ``unique_ids`` (a batch already reduced to one row per id) the annotation joins on
-    the id, reusing the batch's partitioning; otherwise it joins on the cleaned text, which is
-    what determines the entities.
+    the id, reusing the batch's partitioning. Otherwise it joins on the landed line
+    ``(file_path, line_no)``, whose copies are identical, so no key is hot however often one
+    text repeats; without those columns it joins on the cleaned text, which determines the
+    entities.
     """
+    lines = {"file_path", "line_no"} <= set(posts.columns)
     rows = posts.select(
         "id",
         "account",
@@ -34,9 +37,14 @@ def clean_posts(posts: DataFrame, gazetteer: DataFrame, unique_ids: bool = False
         "links",
         F.coalesce(F.col("media"), F.lit("null")).alias("media"),
         *[F.col(src).alias(dst) for src, dst in COUNTER_NAMES.items()],
+        *([F.struct("file_path", "line_no").alias("_line")] if lines and not unique_ids else []),
     )
-    key = "id" if unique_ids else "headline"
-    annotated = with_entities(rows, gazetteer, key_col=key, text_col="headline")
+    if unique_ids:
+        annotated = with_entities(rows, gazetteer, key_col="id", text_col="headline")
+    elif lines:
+        annotated = with_entities(rows, gazetteer, key_col="_line", text_col="headline")
+    else:
+        annotated = with_entities(rows, gazetteer, key_col="headline", text_col="headline")
     return annotated.select(
         "id", "account", "url", "date", "headline", "links", "media", *schemas.COUNTER_COLUMNS,
         *entities_by_label(F.col("entities")),
