@@ -106,3 +106,27 @@ def test_story_clusters_job_shape(spark, sf001):
     assert out.columns == ["id", "story_id", "story_size"]
     bad = out.where((F.col("story_size") < 2) | (F.col("story_id") > F.col("id")))
     assert bad.count() == 0
+
+
+def test_story_components_against_brute_force(spark):
+    df, rows = _headlines(spark, seed=11)
+    exact = _brute(rows, 1)
+    edges = similar_pairs(df, threshold=0.7, max_day_gap=1)
+    found = {(r[0], r[1]) for r in edges.collect()}
+    assert len(found & set(exact)) >= 0.9 * len(exact) and found <= set(exact)
+    comp = dict(connected_components(edges, "id_a", "id_b").collect())
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for a, b in found:
+        parent[find(a)] = find(b)
+    groups = {}
+    for n in parent:
+        groups.setdefault(find(n), []).append(n)
+    assert comp == {n: min(g) for g in groups.values() for n in g}
+    assert any(len(g) >= 3 for g in groups.values())
