@@ -1,6 +1,6 @@
 """Named-entity annotation of cleaned headlines, and the seven lemma arrays of the fact table.
 
-Two backends share one contract, ``text -> array<struct<label, lemma>>`` in text order:
+Two backends share one interface, ``text -> array<struct<label, lemma>>`` in text order:
 
 * ``annotate_with_gazetteer``: the offline backend. Token n-grams of every text are matched
   against a dictionary of surface forms with a broadcast hash join; overlapping matches are
