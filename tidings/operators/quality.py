@@ -35,7 +35,10 @@ def check_constraints(batch: DataFrame, stored: DataFrame) -> DataFrame:
     ]
     keys = batch.where(F.col("id").isNotNull()).groupBy("id").count()
     dup = keys.where(F.col("count") > 1).select(F.lit("duplicate_key").alias("rule"), F.lit("id").alias("column"), "id")
-    known = keys.select("id").join(stored.select("id"), "id", "left_semi")
+    # Only stored ids inside the batch's id range can clash; the range filter reaches the scan.
+    lo, hi = batch.agg(F.min("id"), F.max("id")).collect()[0]
+    in_range = stored.select("id").where(F.col("id").between(lo, hi)) if lo is not None else stored.select("id").limit(0)
+    known = keys.select("id").join(in_range, "id", "left_semi")
     stored_key = known.select(F.lit("stored_key").alias("rule"), F.lit("id").alias("column"), "id")
     overflow = [
         batch.where(~F.col(c).cast("bigint").between(_INT_MIN, _INT_MAX)).select(
