@@ -113,6 +113,10 @@ class FactTable:
 
         staging = f"{self.root}/_staging-{label}-{uuid.uuid4().hex[:12]}"
         out = batch.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        if "id" in self.schema.fieldNames():
+            # Rows sorted by id inside each file keep Parquet row-group id ranges narrow, so
+            # id-range filters of later cycles skip most of the table.
+            out = out.sortWithinPartitions("id")
         out.write.mode("errorifexists").parquet(staging)
         if self._keeps_marks():
             _marks_of(self.read_staged(staging)).coalesce(1).write.parquet(f"{staging}/_marks")
