@@ -37,3 +37,9 @@ def test_no_python_in_the_hot_paths(spark, sf001, name):
 def test_cursor_join_is_broadcast_at_runtime(spark, sf001):
     plan = _plan(jobs.posts_since_cursor(spark, sf001))
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+
+
+def test_account_recency_order(spark, sf001):
+    rows = jobs.sort_by_account_recency(spark, sf001).collect()
+    keys = [(r["account"], -r["date"].timestamp(), -r["id"]) for r in rows]
+    assert keys == sorted(keys)

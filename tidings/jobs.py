@@ -281,6 +281,11 @@ def top_posts_daily(spark: SparkSession, root: str) -> DataFrame:
     return rp.top_posts_daily(h, o)
 
 
+def sort_by_account_recency(spark: SparkSession, root: str) -> DataFrame:
+    (h,) = _tables(spark, root, "headlines")
+    return rp.sort_by_account_recency(h)
+
+
 def posting_sessions(spark: SparkSession, root: str) -> DataFrame:
     (h,) = _tables(spark, root, "headlines")
     return rp.posting_sessions(h).select("account", "session_start", "session_end", "n_headlines")

@@ -228,3 +228,12 @@ def sample_headlines_by_country(headlines: DataFrame, outlets: DataFrame, fracti
     picked = headlines.select("id", "account", "headline").where(coin < F.lit(fraction))
     rows = join_outlets(picked, outlets).groupBy("id").agg(F.min(F.struct("country", "account", "headline")).alias("_r"))
     return rows.select("id", F.col("_r.account").alias("account"), F.col("_r.country").alias("country"), F.col("_r.headline").alias("headline"))
+
+
+def sort_by_account_recency(headlines: DataFrame) -> DataFrame:
+    """Stored rows ordered by account, then newest first (ties by id, newest first).
+
+    A global sort: Spark samples the keys and range-partitions on them, so one busy account is
+    spread over several tasks by date instead of landing in one.
+    """
+    return headlines.select("account", "date", "id").orderBy("account", F.desc("date"), F.desc("id"))
