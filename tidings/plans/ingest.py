@@ -141,8 +141,11 @@ def run_cycle(
         stored = table.read()
         marks = table.marks()
         cursors = account_cursors(stored, outlets, backfill_new, marks)
-        batch = ingest_batch(posts, stored, outlets, gazetteer, sequential_files, backfill_new, marks)
+        # The new posts feed both the text cleaning and the entity search; keep them for the cycle.
+        fresh = new_posts(posts, stored, outlets, sequential_files, backfill_new, marks).persist()
+        batch = clean_posts(fresh, gazetteer, unique_ids=True)
         bid, published, path = append_batch(table, batch, batch_id)
+        fresh.unpersist()
         rej_path = None
         if rejects_dir is not None:
             bad = rejects(classified)
