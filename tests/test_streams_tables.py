@@ -89,3 +89,23 @@ def test_rewrite_by_day(spark, workdir):
     assert sorted(d for d in os.listdir(target) if d.startswith("day=")) == ["day=2021-02-28", "day=2021-03-01"]
     tables.rewrite_by_day(stored_df(spark).where("id <> 90"), target)
     assert sorted(r["id"] for r in spark.read.parquet(target).collect()) == [10, 11, 20]
+
+
+def test_watermarked_counts_drop_posts_a_day_behind(spark, workdir):
+    from fixtures import post_json
+
+    def lines(step, posts):
+        return [(f"landing/posts/account=ochtend/poll={step}/{step}.jsonl", i, "ochtend", ts("2021-03-05 12:00:00"), post_json(pid, "ochtend", d))
+                for i, (pid, d) in enumerate(posts)]
+
+    first = lines("s1", [(1, "2021-03-05 10:10:00"), (2, "2021-03-05 10:50:00"), (3, "2021-03-01 09:00:00")])
+    # Second step: one post 2 hours behind the newest seen (kept), one 3 days behind (dropped).
+    second = lines("s2", [(4, "2021-03-05 08:30:00"), (5, "2021-03-02 08:00:00"), (2, "2021-03-05 10:50:00")])
+    for k, rows in enumerate([first, second]):
+        spark.createDataFrame(rows, schemas.FEED_LINES).write.parquet(f"{workdir}/landing/step={k}")
+        q = sc.start_watermarked_counts(landing_stream(spark, f"{workdir}/landing"), f"{workdir}/out", f"{workdir}/ckpt")
+        q.awaitTermination()
+    got = {(r["hour"].isoformat(sep=" "), r["n_posts"]) for r in sc.read_latest(spark, f"{workdir}/out", ["hour", "account"]).collect()}
+    # Within the first step nothing is late yet, so the old post 3 counts; post 5 is dropped and
+    # the refetched post 2 counts once.
+    assert got == {("2021-03-05 10:00:00", 2), ("2021-03-01 09:00:00", 1), ("2021-03-05 08:00:00", 1)}
