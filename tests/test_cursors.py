@@ -86,3 +86,10 @@ def test_day_bounds_follow_clock_changes(spark):
     rows = [(1, "ochtend", ts("2021-03-27 23:00:00")), (2, "ochtend", ts("2021-03-28 21:59:59")), (3, "ochtend", ts("2021-03-28 22:00:00"))]
     df = spark.createDataFrame(rows, "id long, account string, date timestamp").withColumn("headline", F.lit(""))
     assert ids(reports.headlines_on_day(df, "2021-03-28", "Europe/Brussels")) == [1, 2]
+
+
+def test_sessions_cross_midnight_and_keep_exact_gaps(spark):
+    times = ["2021-03-01 23:50:00", "2021-03-02 00:10:00", "2021-03-02 00:40:00", "2021-03-02 01:11:00", "2021-03-02 01:11:00"]
+    df = spark.createDataFrame([(i, "ochtend", ts(t)) for i, t in enumerate(times)], "id long, account string, date timestamp")
+    got = sorted((r["session_start"].isoformat(sep=" "), r["session_end"].isoformat(sep=" "), r["n_headlines"]) for r in reports.posting_sessions(df).collect())
+    assert got == [("2021-03-01 23:50:00", "2021-03-02 00:40:00", 3), ("2021-03-02 01:11:00", "2021-03-02 01:11:00", 2)]
