@@ -75,21 +75,26 @@ def pagerank(
     if n == 0:
         return nodes.withColumn("rank", F.lit(None).cast("double"))
     base = (1.0 - damping) / n
+    # A zero-weight loop on every node makes one aggregate produce every node's new rank, so a
+    # round is one join and one aggregate; the old ranks are joined only on checking rounds.
+    loops = nodes.select(F.col("node").alias("u"), F.col("node").alias("v"), F.lit(0.0).alias("p"))
+    e = e.unionByName(loops).repartition(parts, "u").checkpoint()
     x = nodes.select("node", F.lit(1.0 / n).alias("x"))
     for i in range(1, max_rounds + 1):
-        inflow = e.join(x.withColumnRenamed("node", "u"), "u").groupBy(F.col("v").alias("node")).agg(
-            F.sum(F.col("x") * F.col("p")).alias("_in")
-        )
-        new = x.join(inflow, "node", "left").select(
-            "node", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("x"), F.col("x").alias("_old")
+        new = e.join(x.withColumnRenamed("node", "u"), "u").groupBy(F.col("v").alias("node")).agg(
+            (F.lit(base) + F.lit(damping) * F.sum(F.col("x") * F.col("p"))).alias("x")
         )
         if i % check_every == 0 or i == max_rounds:
             new = new.checkpoint()
-            delta = new.agg(F.max(F.abs(F.col("x") - F.col("_old")) / F.col("_old"))).collect()[0][0]
-            x = new.drop("_old")
+            delta = (
+                new.join(x.withColumnRenamed("x", "_old"), "node")
+                .agg(F.max(F.abs(F.col("x") - F.col("_old")) / F.col("_old")))
+                .collect()[0][0]
+            )
+            x = new
             if delta is not None and delta < tol:
                 break
         else:
-            x = new.drop("_old")
+            x = new
     total = x.agg(F.sum("x")).collect()[0][0]
     return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
