@@ -1,6 +1,7 @@
 """The ingest cycle, all-or-nothing appends and the ingest stream, on invented feeds."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,3 +116,18 @@ def test_incremental_ingest_selects_what_the_reference_selects(spark, sf001):
     want = {r[0]: (r[1], r[2], r[3].timestamp(), r[4]) for r in expected}
     have = {r[0]: (r[1], r[2], r[3].replace(tzinfo=dt.timezone.utc).timestamp(), r[4]) for r in got}
     assert have == want
+
+
+def test_cursor_summaries_compact_and_stay_exact(spark, workdir):
+    from tidings.operators.cursors import latest_per_account
+
+    table = _seeded(spark, workdir)
+    table.COMPACT_AFTER = 2
+    for k in range(5):
+        row = stored_df(spark).where("id = 10").withColumn("id", F.lit(500 + k).cast("bigint"))
+        row = row.withColumn("date", F.lit(ts(f"2021-03-0{2 + k} 10:00:00"))).withColumn("account", F.lit(["ochtend", "stad"][k % 2]))
+        ingest.append_batch(table, row)
+        got = {r["account"]: r["date"] for r in table.marks().collect()}
+        want = {r["account"]: r["date"] for r in latest_per_account(table.read()).collect()}
+        assert got == want
+    assert any(name.startswith("_marks_compact-") for name in os.listdir(f"{workdir}/table"))

@@ -139,7 +139,14 @@ class FactTable:
                 _marks_of(self.spark.read.schema(self.schema).parquet(seed)).coalesce(1).write.parquet(tmp)
                 rename(self.spark, tmp, cached)
             parts.append(self.spark.read.schema(schemas.CURSORS).parquet(cached))
-        for batch in self._batch_dirs():
+        batches = self._batch_dirs()
+        compact = self._latest_compaction()
+        covered: set[str] = set()
+        if compact is not None:
+            parts.append(self.spark.read.schema(schemas.CURSORS).parquet(f"{compact}/marks"))
+            covered = {r[0] for r in self.spark.read.parquet(f"{compact}/covered").collect()}
+        pending = [b for b in batches if b.rsplit("/", 1)[-1] not in covered]
+        for batch in pending:
             summary = f"{batch}/_marks"
             if path_exists(self.spark, summary):
                 parts.append(self.spark.read.schema(schemas.CURSORS).parquet(summary))
@@ -150,7 +157,35 @@ class FactTable:
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return _marks_of(out)
+        merged = _marks_of(out)
+        if len(pending) >= self.COMPACT_AFTER:
+            merged = self._compact(merged, [b.rsplit("/", 1)[-1] for b in batches])
+        return merged
+
+    # Summaries read one by one before they are merged into one compacted summary.
+    COMPACT_AFTER = 64
+
+    def _latest_compaction(self) -> str | None:
+        if not path_exists(self.spark, self.root):
+            return None
+        fs, p = _fs(self.spark, self.root)
+        found = sorted(str(st.getPath()) for st in fs.listStatus(p) if st.getPath().getName().startswith("_marks_compact-"))
+        return found[-1] if found else None
+
+    def _compact(self, merged: DataFrame, batch_names: list[str]) -> DataFrame:
+        """Write the table-wide marks and the batches they cover as one new compacted summary.
+
+        Folders are named by the number of batches covered, so the newest covers the most;
+        earlier ones stay in place untouched.
+        """
+        import uuid
+
+        target = f"{self.root}/_marks_compact-{len(batch_names):010d}-{uuid.uuid4().hex[:8]}"
+        tmp = f"{self.root}/_tmp-{uuid.uuid4().hex[:8]}"
+        merged.coalesce(1).write.parquet(f"{tmp}/marks")
+        self.spark.createDataFrame([(b,) for b in batch_names], "batch string").coalesce(1).write.parquet(f"{tmp}/covered")
+        rename(self.spark, tmp, target)
+        return self.spark.read.schema(schemas.CURSORS).parquet(f"{target}/marks")
 
     def _batch_dirs(self) -> list[str]:
         if not path_exists(self.spark, self.root):
