@@ -125,3 +125,21 @@ def test_clean_posts_keys_agree(spark, odd):
     by_text = cleaning.clean_posts(posts.drop("line_no"), gaz).collect()
     assert len(by_line) == posts.count()
     assert diff(by_line, by_text) == ""
+
+
+def test_model_backend_loads_once_per_worker(spark, workdir):
+    import os
+
+    log = os.path.join(workdir, "loads.txt")
+
+    def load():
+        # A made-up stand-in for a statistical model: capitalised words are persons.
+        with open(log, "a") as f:
+            f.write("load\n")
+        return lambda t: [("PERSON", w) for w in t.split() if w[:1].isupper()]
+
+    rows = [(i, f"Anna en Piet {i} zien Gent") for i in range(2000)]
+    df = spark.createDataFrame(rows, "id long, headline string").repartition(4)
+    out = {r["id"]: [(e["label"], e["lemma"]) for e in r["entities"]] for r in entities.annotate_with_model(df, load).collect()}
+    assert out[7] == [("PERSON", "Anna"), ("PERSON", "Piet"), ("PERSON", "Gent")] and len(out) == 2000
+    assert 1 <= len(open(log).read().split()) <= 4
