@@ -109,3 +109,12 @@ def test_watermarked_counts_drop_posts_a_day_behind(spark, workdir):
     # Within the first step nothing is late yet, so the old post 3 counts; post 5 is dropped and
     # the refetched post 2 counts once.
     assert got == {("2021-03-05 10:00:00", 2), ("2021-03-01 09:00:00", 1), ("2021-03-05 08:00:00", 1)}
+
+
+def test_daily_counts_of_an_empty_stream(spark, workdir):
+    spark.createDataFrame([], schemas.HEADLINES).write.parquet(f"{workdir}/h/part=0")
+    q = sc.start_daily_counts(sc.headline_stream(spark, f"{workdir}/h").select(*schemas.HEADLINE_COLUMNS), outlets_df(spark),
+                              f"{workdir}/out", f"{workdir}/ckpt")
+    q.awaitTermination()
+    out = sc.read_latest(spark, f"{workdir}/out", ["day", "country"], "day date, country string, n_headlines bigint")
+    assert out.count() == 0 and out.columns == ["day", "country", "n_headlines"]

@@ -439,4 +439,5 @@ def stream_daily_counts(spark: SparkSession, root: str, tz: str = "UTC") -> Data
     stream = sc.headline_stream(spark, root, file_glob="headlines.parquet")
     q = sc.start_daily_counts(stream, o, f"{base}/out", f"{base}/checkpoint", tz)
     q.awaitTermination()
-    return sc.read_latest(spark, f"{base}/out", ["day", "country"]).select("day", "country", "n_headlines")
+    out = sc.read_latest(spark, f"{base}/out", ["day", "country"], "day date, country string, n_headlines bigint")
+    return out.select("day", "country", "n_headlines")

@@ -27,8 +27,15 @@ def _start(agg: DataFrame, out_dir: str, checkpoint: str, available_now: bool, p
     return w.start()
 
 
-def read_latest(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
-    """The current value of every group: its row from the newest epoch that changed it."""
+def read_latest(spark: SparkSession, out_dir: str, keys: list[str], empty_schema: str | None = None) -> DataFrame:
+    """The current value of every group: its row from the newest epoch that changed it.
+
+    Before any epoch has written output the result is empty, typed by ``empty_schema``.
+    """
+    from tidings.operators.writes import path_exists
+
+    if not path_exists(spark, out_dir) and empty_schema is not None:
+        return spark.createDataFrame([], empty_schema)
     rows = spark.read.option("basePath", out_dir).parquet(f"{out_dir}/epoch=*")
     newest = Window.partitionBy(*keys).orderBy(F.desc("epoch"))
     return rows.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1).drop("_r", "epoch")
