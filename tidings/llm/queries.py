@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm import html_text, mixing, packing, secrets, toxicity, warc
+from tidings.llm import hamming, html_text, lattice, mixing, ngram_join, packing, secrets, toxicity, vector_links, warc
 from tidings.llm.common import fold, prepare
 
 
@@ -53,3 +53,27 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Credentials in every document: counts by kind and their places."""
     return secrets.span_digest(secrets.scan_secrets(_table(spark, root, "documents")))
+
+
+def text_likelihoods(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Log likelihood of every document, learnt from six of seven folds."""
+    docs = _table(spark, root, "documents")
+    held_out = F.coalesce(fold(F.col("doc_id"), 7) == 2, F.lit(False))
+    scored = lattice.learn_and_score(docs, docs.where(~held_out), f"{_tokenizers(tokenizer_dir)}/piece_bpe_32k.model")
+    return scored.withColumn("held_out", held_out)
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Class and number of links of every document at a Jaccard similarity of 0.8 on five-word runs."""
+    return ngram_join.similarity_classes(_table(spark, root, "documents"))
+
+
+def linked_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links between equally labelled embeddings with a cosine of at least 0.98."""
+    return vector_links.link_vectors(_table(spark, root, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest sign codes of every twentieth embedding among all of them."""
+    codes = _table(spark, root, "embeddings").select("vec_id", hamming.sign_code(F.col("embedding")).alias("code"))
+    return hamming.nearest_codes(codes, codes.where("vec_id % 20 = 0"))

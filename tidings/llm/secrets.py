@@ -13,6 +13,7 @@ import math
 import re
 from collections import defaultdict
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,18 +45,20 @@ def base_spans(text: str) -> list[tuple[int, int, int, str]]:
     return sorted(found)
 
 
+def other_runs(text: str, base: list[tuple[int, int, int, str]]) -> list[tuple[int, int, str]]:
+    """``(start, end, characters)`` of possible credentials that overlap no span of the patterns."""
+    return [(m.start(), m.end(), m[0]) for m in CANDIDATE.finditer(text) if all(m.end() <= s or m.start() >= e for s, _, e, _ in base)]
+
+
 def _scan(batch) -> dict:
     out = defaultdict(list)
     for text in batch.column(1).to_pylist():
         text = text or ""
-        base, others = base_spans(text), []
-        for m in CANDIDATE.finditer(text):
-            if all(m.end() <= s or m.start() >= e for s, _, e, _ in base):
-                others.append({"start": m.start(), "end": m.end(), "value": m[0]})
+        base = base_spans(text)
         word = WORD.search(text, len(text) // 2)
         out["base"].append([{"kind": k, "start": s, "end": e} for s, k, e, _ in base])
         out["labelled"].append([{"kind": k, "value": v} for _, k, _, v in base])
-        out["others"].append(others)
+        out["others"].append([{"start": s, "end": e, "value": v} for s, e, v in other_runs(text, base)])
         out["word"].append(word and word[0])
     return {"doc_id": batch.column(0), **out}
 
@@ -134,17 +137,36 @@ class FormatAutomaton:
         return total + math.log((self.ends[at] + 0.1) / (self.n[at] + 0.1 * N_SYMBOLS))
 
 
-def learn_formats(scanned: DataFrame, max_examples: int = 500) -> tuple[list[FormatAutomaton], FormatAutomaton | None]:
-    """Automata of the labelled kinds and of ordinary words, from at most ``max_examples`` distinct examples each."""
+class Formats:
+    """The automata of the labelled kinds against that of ordinary words."""
+
+    def __init__(self, examples: dict[int, list[str]], min_gain: float):
+        self.secret = [FormatAutomaton(examples[k]) for k in (0, 1, 2) if len(examples[k]) >= 5]
+        self.plain = FormatAutomaton(examples[-1]) if examples[-1] else None
+        self.min_gain = min_gain
+
+    def match(self, value: str) -> bool:
+        if not self.secret or not self.plain:
+            return False
+        return max(f.log_likelihood(value) for f in self.secret) - self.plain.log_likelihood(value) >= self.min_gain * len(value)
+
+
+def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Spans of the patterns and all other candidates per row, found in one pass over the texts and stored."""
+    return stored(map_arrow(docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")), _scan, SCAN), "secret-scan")
+
+
+def learn_formats(scanned: DataFrame, max_examples: int = 500, min_gain: float = 0.7) -> Formats:
+    """Formats from at most ``max_examples`` distinct examples of each kind and of ordinary words."""
     labelled = scanned.select(F.explode("labelled").alias("x")).select("x.kind", "x.value")
     words = scanned.where("word is not null").select(F.lit(-1).alias("kind"), F.col("word").alias("value"))
-    # Length is part of a format, so examples are distinct values in the order of a hash. Short enough for a tree.
+    # The examples are those with the lowest hashes; runs too long for a format teach nothing.
     distinct = labelled.unionByName(words).where(F.length("value") <= 200).distinct().withColumn("h", F.xxhash64("value"))
     by_kind = defaultdict(list)
     for kind in (-1, 0, 1, 2):
         for r in distinct.where(F.col("kind") == kind).orderBy("h", "value").limit(max_examples).collect():
             by_kind[kind].append(r["value"])
-    return [FormatAutomaton(by_kind[k]) for k in (0, 1, 2) if len(by_kind[k]) >= 5], FormatAutomaton(by_kind[-1]) if by_kind[-1] else None
+    return Formats(by_kind, min_gain)
 
 
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_examples: int = 500, min_gain: float = 0.7) -> DataFrame:
@@ -156,16 +178,13 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     null ids keep their rows; an empty table gives no rows; other columns are ignored. A corpus
     without labelled credentials teaches no formats, and only the patterns apply.
     """
-    scanned = stored(map_arrow(docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")), _scan, SCAN), "secret-scan")
-    formats, plain = learn_formats(scanned, max_examples)
+    scanned = scan(docs, id_col, text_col)
+    formats = learn_formats(scanned, max_examples, min_gain)
 
     def score(batch) -> dict:
         spans = []
         for base, others in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-            for o in others if formats and plain else ():
-                gain = max(f.log_likelihood(o["value"]) for f in formats) - plain.log_likelihood(o["value"])
-                if gain >= min_gain * len(o["value"]):
-                    base.append({"kind": 3, "start": o["start"], "end": o["end"]})
+            base += [{"kind": 3, "start": o["start"], "end": o["end"]} for o in others if formats.match(o["value"])]
             spans.append(sorted(base, key=lambda s: (s["start"], s["kind"])))
         return {"doc_id": batch.column(0), "spans": spans}
 
@@ -187,12 +206,26 @@ def span_digest(found: DataFrame) -> DataFrame:
     )
 
 
-def redact(text: str | None, spans: list[dict], mark: str = "[secret]") -> str | None:
-    """``text`` with every span replaced by ``mark``; overlapping spans become one."""
+def redact(text: str | None, formats: Formats, mark: str = "[secret]") -> str | None:
+    """``text`` with every credential replaced by ``mark``; overlapping ones become one."""
+    if not text:
+        return text
+    base = base_spans(text)
+    spans = sorted([(s, e) for s, _, e, _ in base] + [(s, e) for s, e, v in other_runs(text, base) if formats.match(v)])
     out, at = [], 0
-    for s in spans:
-        if s["end"] > at:
-            if s["start"] >= at:
-                out += [text[at : s["start"]], mark]
-            at = s["end"]
-    return "".join([*out, text[at:]]) if spans else text
+    for start, end in spans:
+        if end > at:
+            if start >= at:
+                out += [text[at:start], mark]
+            at = end
+    return "".join([*out, text[at:]])
+
+
+def redaction_column(formats: Formats):
+    """A function from a text column to the text without credentials, which leaves other columns in place."""
+
+    @F.pandas_udf("string")
+    def clean(texts: pd.Series) -> pd.Series:
+        return pd.Series([redact(t, formats) for t in texts], dtype="object")
+
+    return clean

@@ -12,7 +12,8 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.llm.common import map_arrow, stored
@@ -153,3 +154,14 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, k: int = 15, id_col: st
     return map_arrow(
         docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")), rows, "doc_id long, score double, evidence array<struct<doc_id:long,toxic:int,cosine:double>>"
     )
+
+
+def toxicity_column(spark: SparkSession, index: ExampleIndex, k: int = 15):
+    """A function from a text column to its toxicity, for filters that keep all other columns in place."""
+    shared = spark.sparkContext.broadcast(index)
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series([shared.value.score(t, k)[0] for t in texts], dtype="float64")
+
+    return score
