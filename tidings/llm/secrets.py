@@ -3,7 +3,8 @@
 The patterns label credentials in the corpus itself. From a bounded sample of them a prefix tree
 per kind is built and its states are merged where their statistics agree (ALERGIA), which gives an
 automaton of the format. Every other credential-like run of characters in every text is then
-scored: it is a secret if an automaton explains it far better than the automaton of ordinary words.
+scored: it is a secret if an automaton explains it as well as its own examples and far better than
+the automaton of ordinary words does.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import hashlib
 import math
 import re
 from collections import defaultdict
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -55,10 +57,12 @@ def _scan(batch) -> dict:
     for text in batch.column(1).to_pylist():
         text = text or ""
         base = base_spans(text)
-        word = WORD.search(text, len(text) // 2)
+        others = other_runs(text, base)
+        taken = [(s, e) for s, _, e, _ in base] + [(s, e) for s, e, _ in others]
+        word = next((m for m in chain(WORD.finditer(text, len(text) // 2), WORD.finditer(text)) if all(m.end() <= s or m.start() >= e for s, e in taken)), None)
         out["base"].append([{"kind": k, "start": s, "end": e} for s, k, e, _ in base])
         out["labelled"].append([{"kind": k, "value": v} for _, k, _, v in base])
-        out["others"].append([{"start": s, "end": e, "value": v} for s, e, v in other_runs(text, base)])
+        out["others"].append([{"start": s, "end": e, "value": v} for s, e, v in others])
         out["word"].append(word and word[0])
     return {"doc_id": batch.column(0), **out}
 
@@ -96,6 +100,8 @@ class FormatAutomaton:
                 self._fold(same, q)
                 # Folding may have given kept states new branches of the tree.
                 edge = sorted({(s[1], r, c) for r in kept for c, s in self.to[r].items() if s[1] not in kept})
+        # What the least typical example still reaches, per character.
+        self.least = min((self.log_likelihood(v) / max(len(v), 1) for v in examples), default=0.0)
 
     def _alike(self, a: int, b: int) -> bool:
         """Whether both states end and go on with the same frequencies, and so do their successors (Hoeffding bound)."""
@@ -148,7 +154,9 @@ class Formats:
     def match(self, value: str) -> bool:
         if not self.secret or not self.plain:
             return False
-        return max(f.log_likelihood(value) for f in self.secret) - self.plain.log_likelihood(value) >= self.min_gain * len(value)
+        plain = self.plain.log_likelihood(value) / len(value)
+        found = ((f.log_likelihood(value) / len(value), f.least) for f in self.secret)
+        return any(likely >= least - 0.1 and likely - plain >= self.min_gain for likely, least in found)
 
 
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -173,8 +181,8 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """``doc_id, spans`` per row; ``spans`` is an array of ``(kind, start, end)`` in code points, end exclusive.
 
     Kinds: 0 assignments such as ``token = ...``, 1 access keys, 2 long hexadecimal runs, 3 other
-    runs whose format an automaton explains by at least ``min_gain`` nats a character better than
-    ordinary words. Null and empty texts have no spans; rows are independent, so repeated and
+    runs whose format an automaton explains as well as its own examples and by at least
+    ``min_gain`` nats a character better than ordinary words. Null and empty texts have no spans; rows are independent, so repeated and
     null ids keep their rows; an empty table gives no rows; other columns are ignored. A corpus
     without labelled credentials teaches no formats, and only the patterns apply.
     """
