@@ -46,6 +46,12 @@ CASES = [
     (_with(likeCount=None, replyCount=...), None),
     (_with(date="2024-03-01T10:00:00"), None),
     (_with(date="2024-03-01T09:00:00Z", renderedContent=None), None),
+    (_with() + " trailing", "malformed"),
+    (_with() + _with(id=2), "malformed"),
+    (_with() + "} x", "malformed"),
+    (_with()[:-1] + ', "id": 7}', None),
+    (_with(date="2024-03-01T10:00Z"), None),
+    (_with(date="2024-03-01T10:00"), None),
 ]
 
 

@@ -118,3 +118,34 @@ def test_daily_counts_of_an_empty_stream(spark, workdir):
     q.awaitTermination()
     out = sc.read_latest(spark, f"{workdir}/out", ["day", "country"], "day date, country string, n_headlines bigint")
     assert out.count() == 0 and out.columns == ["day", "country", "n_headlines"]
+
+
+def test_text_layout_round_trip(spark, workdir):
+    """Invented texts with everything that breaks line-based files."""
+    from tidings import schemas
+    from tidings.plans import tables
+
+    odd = ["a\nb", "\\N", 'say "hi", {x}', "c:\\dir", "", "NULL", " pad ", "é\r\nz", "null"]
+    rows = [(i, "a", "u", ts("2024-03-01 10:00:00"), v, odd if i else None, "null", 1, None, 2, 3, [], [v], None, [None, v], *([["x"]] * 3)) for i, v in enumerate(odd)]
+    headlines = spark.createDataFrame(rows, schemas.HEADLINES)
+    text = tables.export_headlines_text(headlines, f"{workdir}/text")
+    assert sorted(tables.import_text_layout(text).collect()) == sorted(headlines.collect())
+
+
+def test_daily_counts_of_a_table_in_a_folder(spark, sf001, workdir):
+    from tidings import jobs
+
+    spark.read.parquet(f"{sf001}/headlines.parquet").repartition(3).write.parquet(f"{workdir}/headlines.parquet")
+    spark.read.parquet(f"{sf001}/outlets.parquet").write.parquet(f"{workdir}/outlets.parquet")
+    one, many = jobs.stream_daily_counts(spark, sf001).collect(), jobs.stream_daily_counts(spark, workdir).collect()
+    assert one and sorted(one) == sorted(many)
+
+
+def test_component_search_raises_when_it_has_not_settled(spark):
+    import pytest
+
+    from tidings.operators.graph import connected_components
+
+    chain = spark.createDataFrame([(i, i + 1) for i in range(40)], "src long, dst long")
+    with pytest.raises(RuntimeError):
+        connected_components(chain, max_rounds=1)

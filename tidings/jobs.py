@@ -152,8 +152,9 @@ def check_constraints(spark: SparkSession, root: str) -> DataFrame:
     """Violations of a batch made from every readable line (counters read as 64-bit)."""
     feed, h, gaz = _tables(spark, root, "feed_lines", "headlines", "gazetteer")
     lines = src.classify_lines(feed, wide_counters=True)
-    batch = _clean_posts(lines.where(F.col("reason").isNull()), gaz)
-    return quality.check_constraints(batch, h)
+    staged = fresh_dir(spark, "checked-batch")
+    _clean_posts(lines.where(F.col("reason").isNull()), gaz).write.parquet(staged)
+    return quality.check_constraints(spark.read.parquet(staged), h)
 
 
 def append_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -436,7 +437,7 @@ def stream_daily_counts(spark: SparkSession, root: str, tz: str = "UTC") -> Data
 
     (o,) = _tables(spark, root, "outlets")
     base = fresh_dir(spark, "daily-stream")
-    stream = sc.headline_stream(spark, root, file_glob="headlines.parquet")
+    stream = sc.headline_stream(spark, t.table_path(root, "headlines"))
     q = sc.start_daily_counts(stream, o, f"{base}/out", f"{base}/checkpoint", tz)
     q.awaitTermination()
     out = sc.read_latest(spark, f"{base}/out", ["day", "country"], "day date, country string, n_headlines bigint")

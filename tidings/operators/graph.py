@@ -18,7 +18,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
 
     Min-label propagation with pointer jumping: each round a node takes the smallest label
     among itself and its neighbours, then the label of its label. Only nodes on some edge
-    appear. Rounds stop when no label changes.
+    appear. Rounds stop when no label changes; labels that still change after ``max_rounds``
+    raise an error.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -38,8 +39,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped
         if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+            return labels.select("node", F.col("label").alias("component"))
+    raise RuntimeError(f"components have not settled after {max_rounds} rounds")
 
 
 def pagerank(
@@ -96,5 +97,7 @@ def pagerank(
                 break
         else:
             x = new
+    else:
+        raise RuntimeError(f"ranks still change by more than {tol} after {max_rounds} rounds")
     total = x.agg(F.sum("x")).collect()[0][0]
     return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))

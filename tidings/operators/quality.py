@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidings import schemas
-from tidings.operators.cursors import earliest_landing
 
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
@@ -29,10 +28,9 @@ def check_constraints(batch: DataFrame, stored: DataFrame) -> DataFrame:
     * ``stored_key``: one row per batch id already stored.
     * ``int_overflow``: one row per counter outside the signed 32-bit range.
     """
-    nulls = [
-        batch.where(F.col(c).isNull()).select(F.lit("null_required").alias("rule"), F.lit(c).alias("column"), F.col("id").cast("bigint").alias("id"))
-        for c in schemas.HEADLINE_REQUIRED
-    ]
+    row_id = F.col("id").cast("bigint").alias("id")
+    missing = F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in schemas.HEADLINE_REQUIRED])
+    nulls = batch.select(F.lit("null_required").alias("rule"), F.explode(F.array_compact(missing)).alias("column"), row_id)
     keys = batch.where(F.col("id").isNotNull()).groupBy("id").count()
     dup = keys.where(F.col("count") > 1).select(F.lit("duplicate_key").alias("rule"), F.lit("id").alias("column"), "id")
     # Only stored ids inside the batch's id range can clash; the range filter reaches the scan.
@@ -40,13 +38,13 @@ def check_constraints(batch: DataFrame, stored: DataFrame) -> DataFrame:
     in_range = stored.select("id").where(F.col("id").between(lo, hi)) if lo is not None else stored.select("id").limit(0)
     known = keys.select("id").join(in_range, "id", "left_semi")
     stored_key = known.select(F.lit("stored_key").alias("rule"), F.lit("id").alias("column"), "id")
-    overflow = [
-        batch.where(~F.col(c).cast("bigint").between(_INT_MIN, _INT_MAX)).select(
-            F.lit("int_overflow").alias("rule"), F.lit(c).alias("column"), F.col("id").cast("bigint").alias("id")
-        )
-        for c in schemas.COUNTER_COLUMNS
-    ]
-    return _union(nulls + [dup, stored_key] + overflow)
+    return _union([nulls, int_overflow(batch, schemas.COUNTER_COLUMNS), dup, stored_key])
+
+
+def int_overflow(batch: DataFrame, columns: list[str]) -> DataFrame:
+    """``(rule, column, id)`` per counter outside the signed 32-bit range."""
+    large = F.array(*[F.when(~F.col(c).cast("bigint").between(_INT_MIN, _INT_MAX), F.lit(c)) for c in columns])
+    return batch.select(F.lit("int_overflow").alias("rule"), F.explode(F.array_compact(large)).alias("column"), F.col("id").cast("bigint").alias("id"))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -160,8 +158,3 @@ def feed_quality_report(classified: DataFrame) -> DataFrame:
     return classified.groupBy(
         F.to_date("landed_at").alias("day"), "account", F.coalesce("reason", F.lit("ok")).alias("outcome")
     ).agg(F.count(F.lit(1)).alias("n_rows"))
-
-
-def first_landings(posts: DataFrame) -> DataFrame:
-    """One record per post id at its earliest landing (used by the feed reports)."""
-    return earliest_landing(posts)

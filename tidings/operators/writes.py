@@ -34,6 +34,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)
@@ -119,7 +124,7 @@ class FactTable:
             out = out.sortWithinPartitions("id")
         out.write.mode("errorifexists").parquet(staging)
         if self._keeps_marks():
-            _marks_of(self.read_staged(staging)).coalesce(1).write.parquet(f"{staging}/_marks")
+            _marks_of(self.read_staged(staging)).repartition(1).write.parquet(f"{staging}/_marks")
         return staging
 
     def _keeps_marks(self) -> bool:
@@ -136,7 +141,7 @@ class FactTable:
             cached = f"{self.root}/_seed_marks-{hashlib.sha1(seed.encode()).hexdigest()[:16]}"
             if not path_exists(self.spark, cached):
                 tmp = f"{cached}.tmp-{uuid.uuid4().hex[:8]}"
-                _marks_of(self.spark.read.schema(self.schema).parquet(seed)).coalesce(1).write.parquet(tmp)
+                _marks_of(self.spark.read.schema(self.schema).parquet(seed)).repartition(1).write.parquet(tmp)
                 rename(self.spark, tmp, cached)
             parts.append(self.spark.read.schema(schemas.CURSORS).parquet(cached))
         batches = self._batch_dirs()
@@ -182,7 +187,7 @@ class FactTable:
 
         target = f"{self.root}/_marks_compact-{len(batch_names):010d}-{uuid.uuid4().hex[:8]}"
         tmp = f"{self.root}/_tmp-{uuid.uuid4().hex[:8]}"
-        merged.coalesce(1).write.parquet(f"{tmp}/marks")
+        merged.repartition(1).write.parquet(f"{tmp}/marks")
         self.spark.createDataFrame([(b,) for b in batch_names], "batch string").coalesce(1).write.parquet(f"{tmp}/covered")
         rename(self.spark, tmp, target)
         return self.spark.read.schema(schemas.CURSORS).parquet(f"{target}/marks")

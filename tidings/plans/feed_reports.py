@@ -89,11 +89,11 @@ def conversation_sizes(posts: DataFrame) -> DataFrame:
 def late_arrivals(posts: DataFrame, threshold_s: int = 86_400) -> DataFrame:
     first = earliest_landing(posts.select("id", "account", "date", "landed_at", "file_path", "line_no"))
     delay = F.unix_micros("landed_at") - F.unix_micros("date")
-    delay_s = F.floor(delay / F.lit(1_000_000)).cast("long")
-    return first.select(utc_day(F.col("date")).alias("day"), "account", delay_s.alias("_d")).groupBy("day", "account").agg(
+    delay_s = F.floor(F.max("_d") / F.lit(1_000_000)).cast("long")
+    return first.select(utc_day(F.col("date")).alias("day"), "account", delay.alias("_d")).groupBy("day", "account").agg(
         F.count(F.lit(1)).alias("n_posts"),
-        F.sum((F.col("_d") > threshold_s).cast("long")).alias("n_late"),
-        F.max("_d").alias("max_delay_s"),
+        F.sum((F.col("_d") > threshold_s * 1_000_000).cast("long")).alias("n_late"),
+        delay_s.alias("max_delay_s"),
     )
 
 

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidings import schemas
 from tidings.operators.cleaning import clean_posts
 from tidings.operators.cursors import (
     account_cursors,
@@ -25,7 +26,7 @@ from tidings.operators.cursors import (
     posts_since_cursor,
     posts_since_file_cursor,
 )
-from tidings.operators.quality import check_constraints
+from tidings.operators.quality import check_constraints, int_overflow
 from tidings.operators.writes import BatchRejected, FactTable, batch_size_and_fingerprint
 from tidings.sources.posts import classify_lines, rejects
 
@@ -81,8 +82,9 @@ def ingest_batch(
 
 def ingest_counts(appended: DataFrame, cursors: DataFrame) -> DataFrame:
     """New rows per account with a cursor (0 included), plus a total row with a null account."""
-    per = cursors.select("account").join(appended.select("account", "id"), "account", "left")
-    return per.rollup("account").agg(F.count("id").alias("n_new"))
+    new = appended.groupBy("account").agg(F.count("id").alias("n"))
+    per = cursors.select("account").join(new, "account", "left")
+    return per.rollup("account").agg(F.sum(F.coalesce("n", F.lit(0))).alias("n_new"))
 
 
 @dataclass
@@ -99,11 +101,16 @@ def append_batch(table: FactTable, batch: DataFrame, batch_id: str | None = None
 
     Returns ``(batch_id, published, path)``. An empty batch publishes nothing. A batch whose id
     is already published is skipped, so replaying a batch adds nothing. The batch id defaults
-    to a fingerprint of the batch's ids, which makes a repeated batch recognisable.
+    to a fingerprint of the batch's rows, which makes a repeated batch recognisable.
     """
+    wide = [c for c in schemas.COUNTER_COLUMNS if dict(batch.dtypes)[c] not in ("int", "smallint", "tinyint")]
+    if wide:  # storing casts counters to 32 bits, so wider ones are checked before
+        too_large = int_overflow(batch, wide).limit(5).collect()
+        if too_large:
+            raise BatchRejected(f"batch breaks table constraints, nothing written; first violations: {[tuple(r) for r in too_large]}")
     staging = table.stage(batch)
     staged = table.read_staged(staging)
-    n, fingerprint = batch_size_and_fingerprint(staged)
+    n, fingerprint = batch_size_and_fingerprint(staged, staged.columns)
     if n == 0:
         table.discard(staging)
         return batch_id, False, None
@@ -144,15 +151,16 @@ def run_cycle(
         # The new posts feed both the text cleaning and the entity search; keep them for the cycle.
         fresh = new_posts(posts, stored, outlets, sequential_files, backfill_new, marks).persist()
         batch = clean_posts(fresh, gazetteer, unique_ids=True)
-        bid, published, path = append_batch(table, batch, batch_id)
-        fresh.unpersist()
+        # Rejects go first: once the batch is published, a replay stops before it gets here.
         rej_path = None
         if rejects_dir is not None:
             bad = rejects(classified)
             n_bad, fingerprint = batch_size_and_fingerprint(bad, ["file_path", "line_no"])
             if n_bad:
-                rej_path = f"{rejects_dir.rstrip('/')}/batch={fingerprint}"
+                rej_path = f"{rejects_dir.rstrip('/')}/batch={batch_id or fingerprint}"
                 bad.write.mode("overwrite").parquet(rej_path)
+        bid, published, path = append_batch(table, batch, batch_id)
+        fresh.unpersist()
         appended = table.read_staged(path) if published else table.spark.createDataFrame([], table.schema)
         counts = ingest_counts(appended, cursors)
         return CycleResult(bid, published, appended, counts, rej_path)

@@ -55,6 +55,18 @@ def _counter_ok(field: Column) -> Column:
     return _absent(field) | (_is_integral(field) & as_long.between(_INT_MIN, _INT_MAX))
 
 
+def _whole_document(value: Column) -> Column:
+    """``value`` as VARIANT, null unless it is one JSON document and nothing else.
+
+    The parser stops after the first document of a text. Inside an object that goes on after the
+    document, anything left over breaks the syntax or hides the mark that follows.
+    """
+    mark = F.length(value)
+    wrapped = F.call_function("try_parse_json", F.concat(F.lit('{"v":'), value, F.lit(',"end":'), mark, F.lit("}")))
+    ended = F.call_function("try_variant_get", wrapped, F.lit("$.end"), F.lit("bigint")) == mark
+    return F.when(ended, F.call_function("try_variant_get", wrapped, F.lit("$.v"), F.lit("variant")))
+
+
 def classify_lines(feed: DataFrame, wide_counters: bool = False) -> DataFrame:
     """Every feed row with its parsed fields and ``reason`` (null for a readable post).
 
@@ -64,15 +76,19 @@ def classify_lines(feed: DataFrame, wide_counters: bool = False) -> DataFrame:
     ``wide_counters`` reads integer counters as 64-bit and does not reject out-of-range ones,
     for checking a batch against the table's 32-bit columns before writing it.
     """
+    # Of a repeated key the last value counts, as in most JSON readers.
+    feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Each line is parsed exactly once, however many checks and fields read the document.
     parsed = feed.select(
         "file_path", "line_no", "account", "landed_at",
         F.col("value").rlike(r"^\s*\{").alias("_object"),
-        computed_once(F.call_function("try_parse_json", F.col("value"))).alias("v"),
+        computed_once(_whole_document(F.col("value"))).alias("v"),
     )
     vid, vdate, vurl = _field("id"), _field("date"), _field("url")
     date_text = F.call_function("try_variant_get", vdate, F.lit("$"), F.lit("string"))
-    date_ts = F.when(date_text.rlike(ISO_DATETIME), F.try_to_timestamp(date_text))
+    # Spark reads an offset only after seconds.
+    full_text = F.regexp_replace(date_text, r"^(.{10}[T ]\d{2}:\d{2})(?=Z|[+-]|$)", "$1:00")
+    date_ts = F.when(date_text.rlike(ISO_DATETIME), F.try_to_timestamp(full_text))
     counters_ok = None
     for name, _ in JSON_COUNTERS:
         ok = _counter_ok(_field(name))

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidings import schemas
 from tidings.functions.timefn import local_day
 from tidings.operators.quality import distinct_outlets
+from tidings.operators.writes import is_file, path_exists
 from tidings.sources.posts import read_posts
 
 
@@ -32,8 +33,6 @@ def read_latest(spark: SparkSession, out_dir: str, keys: list[str], empty_schema
 
     Before any epoch has written output the result is empty, typed by ``empty_schema``.
     """
-    from tidings.operators.writes import path_exists
-
     if not path_exists(spark, out_dir) and empty_schema is not None:
         return spark.createDataFrame([], empty_schema)
     rows = spark.read.option("basePath", out_dir).parquet(f"{out_dir}/epoch=*")
@@ -41,11 +40,13 @@ def read_latest(spark: SparkSession, out_dir: str, keys: list[str], empty_schema
     return rows.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1).drop("_r", "epoch")
 
 
-def headline_stream(spark: SparkSession, folder: str, file_glob: str | None = None) -> DataFrame:
+def headline_stream(spark: SparkSession, table: str) -> DataFrame:
+    """The headlines stored at ``table``, be it one file or a folder of part files, as a stream."""
     reader = spark.readStream.schema(schemas.HEADLINES)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(folder)
+    if is_file(spark, table):  # a stream watches folders
+        folder, _, name = table.rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(table)
 
 
 def start_daily_counts(
