@@ -6,9 +6,9 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from fixtures import ts
+from fixtures import headline_row, ts
 from tidings.operators.graph import connected_components, pagerank
-from tidings.operators.similarity import similar_pairs
+from tidings.operators.similarity import similar_pairs, stories
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -108,13 +108,7 @@ def test_story_clusters_job_shape(spark, sf001):
     assert bad.count() == 0
 
 
-def test_story_components_against_brute_force(spark):
-    df, rows = _headlines(spark, seed=11)
-    exact = _brute(rows, 1)
-    edges = similar_pairs(df, threshold=0.7, max_day_gap=1)
-    found = {(r[0], r[1]) for r in edges.collect()}
-    assert len(found & set(exact)) >= 0.9 * len(exact) and found <= set(exact)
-    comp = dict(connected_components(edges, "id_a", "id_b").collect())
+def _components(edges):
     parent = {}
 
     def find(x):
@@ -123,10 +117,27 @@ def test_story_components_against_brute_force(spark):
             x = parent[x]
         return x
 
-    for a, b in found:
-        parent[find(a)] = find(b)
-    groups = {}
-    for n in parent:
-        groups.setdefault(find(n), []).append(n)
-    assert comp == {n: min(g) for g in groups.values() for n in g}
-    assert any(len(g) >= 3 for g in groups.values())
+    for a, b in edges:
+        a, b = find(a), find(b)
+        parent[max(a, b)] = min(a, b)
+    return {n: find(n) for n in parent}
+
+
+def test_stories_hold_every_qualifying_pair(spark):
+    df, rows = _headlines(spark, seed=11)
+    want = _components(_brute(rows, 1))
+    got = {r["id"]: r for r in stories(df).collect()}
+    assert {i: r["story_id"] for i, r in got.items()} == want
+    for r in got.values():
+        assert r["story_size"] == sum(s == r["story_id"] for s in want.values())
+    assert max(r["story_size"] for r in got.values()) >= 3
+
+
+def test_repeated_texts_are_one_node(spark):
+    """Invented headlines: one text 4,000 times from one account, then also from another one."""
+    from tidings import schemas
+
+    one = [headline_row(i, "a", "2024-03-01 10:00:00", headline="same words every time") for i in range(4_000)]
+    assert stories(spark.createDataFrame(one, schemas.HEADLINES)).count() == 0
+    two = spark.createDataFrame([*one, headline_row(9_000, "b", "2024-03-02 10:00:00", headline="same words every time")], schemas.HEADLINES)
+    assert {(r["story_id"], r["story_size"]) for r in stories(two).collect()} == {(0, 4_001)}

@@ -19,8 +19,7 @@ from tidings.operators import cursors as cur
 from tidings.operators import entities as ent
 from tidings.operators import quality
 from tidings.operators.cleaning import clean_posts as _clean_posts
-from tidings.operators.graph import connected_components
-from tidings.operators.similarity import similar_pairs
+from tidings.operators.similarity import similar_pairs, stories
 from tidings.operators.writes import FactTable
 from tidings.plans import entity_reports as er
 from tidings.plans import feed_reports as fr
@@ -357,12 +356,7 @@ def near_duplicate_headlines(spark: SparkSession, root: str) -> DataFrame:
 
 def story_clusters(spark: SparkSession, root: str) -> DataFrame:
     (h,) = _tables(spark, root, "headlines")
-    edges = similar_pairs(h, threshold=0.7, max_day_gap=1)
-    comp = connected_components(edges, "id_a", "id_b")
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("story_size"))
-    return comp.join(sizes, "component").select(
-        F.col("node").alias("id"), F.col("component").alias("story_id"), "story_size"
-    )
+    return stories(h, threshold=0.7, max_day_gap=1)
 
 
 # --------------------------------------------------------------------------------------------
