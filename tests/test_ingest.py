@@ -131,3 +131,18 @@ def test_cursor_summaries_compact_and_stay_exact(spark, workdir):
         want = {r["account"]: r["date"] for r in latest_per_account(table.read()).collect()}
         assert got == want
     assert any(name.startswith("_marks_compact-") for name in os.listdir(f"{workdir}/table"))
+
+
+def test_backfill_appends_passed_over_posts_once(spark, workdir):
+    """Posts older than their account's cursor that no cycle will take."""
+    from fixtures import feed_df, outlets_df, stored_df
+    from tidings import schemas
+    from tidings.operators.writes import FactTable
+    from tidings.plans.ingest import backfill
+    from tidings.sources.posts import read_posts
+
+    stored_df(spark).write.parquet(f"{workdir}/seed")
+    table = FactTable(spark, f"{workdir}/table", seeds=[f"{workdir}/seed"])
+    run = lambda: sorted(r["id"] for r in backfill(table, read_posts(feed_df(spark)), outlets_df(spark), spark.createDataFrame([], schemas.GAZETTEER)).collect())
+    assert run() == [9, 19]
+    assert run() == [] and table.read().count() == 6

@@ -50,13 +50,11 @@ def _brute(rows, gap):
 
 def test_near_duplicates_against_brute_force(spark):
     df, rows = _headlines(spark)
-    exact = _brute(rows, 0)
-    got = {(r["id_a"], r["id_b"]): r["jaccard"] for r in similar_pairs(df).collect()}
-    assert exact, "the invented data should hold near copies"
-    assert len(set(got) & set(exact)) >= 0.9 * len(exact)
-    for k, j in got.items():
-        assert abs(j - _jaccard(dict((r[0], r[3]) for r in rows)[k[0]], dict((r[0], r[3]) for r in rows)[k[1]])) < 1e-9
-        assert j >= 0.7
+    for gap in (0, 2):
+        exact = _brute(rows, gap)
+        found = [(r["id_a"], r["id_b"], round(r["jaccard"], 9)) for r in similar_pairs(df, max_day_gap=gap).collect()]
+        assert exact, "the invented data should hold near copies"
+        assert sorted(found) == sorted((a, b, round(j, 9)) for (a, b), j in exact.items())
 
 
 def test_components_against_union_find(spark):
@@ -141,3 +139,30 @@ def test_repeated_texts_are_one_node(spark):
     assert stories(spark.createDataFrame(one, schemas.HEADLINES)).count() == 0
     two = spark.createDataFrame([*one, headline_row(9_000, "b", "2024-03-02 10:00:00", headline="same words every time")], schemas.HEADLINES)
     assert {(r["story_id"], r["story_size"]) for r in stories(two).collect()} == {(0, 4_001)}
+    assert similar_pairs(two).count() == 0
+    assert similar_pairs(two, max_day_gap=1).count() == 4_000
+
+
+def test_scoops_of_a_small_newsroom(spark):
+    """Invented headlines: a story that a leads, a tie that the smaller id decides, and loose ones."""
+    from tidings import schemas
+    from tidings.operators.similarity import outlet_scoops
+
+    rows = [
+        headline_row(1, "a", "2024-03-01 10:00:00", headline="storm over the coast"),
+        headline_row(2, "b", "2024-03-01 10:01:30", headline="storm over the coast"),
+        headline_row(3, "b", "2024-03-01 09:59:00", headline="something else entirely"),
+        headline_row(4, "b", "2024-03-05 10:00:00", headline="new mayor takes office"),
+        headline_row(5, "a", "2024-03-05 10:00:00", headline="new mayor takes office"),
+        headline_row(6, "a", "2024-03-05 11:00:00", headline="new mayor takes office"),
+        headline_row(7, "c", "2024-03-05 11:00:00", headline=" "),
+    ]
+    h = spark.createDataFrame(rows, schemas.HEADLINES)
+    got = sorted(tuple(r) for r in outlet_scoops(h, stories(h)).collect())
+    assert got == [("a", 0, 2, 1, 0.0), ("b", 1, 2, 1, 90.0)]
+
+
+def test_ranks_of_nodes_that_only_receive(spark):
+    got = dict(pagerank(spark.createDataFrame([("a", "b", 1), ("a", "c", 3)], "src string, dst string, weight long")).collect())
+    total = 1 + (1 + 0.85 * 0.25) + (1 + 0.85 * 0.75)
+    assert all(abs(got[n] - x / total) < 1e-9 for n, x in {"a": 1, "b": 1 + 0.85 * 0.25, "c": 1 + 0.85 * 0.75}.items())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fixtures import OUTLETS, feed_df, headline_row, outlets_df, stored_df, ts
 from tidings import schemas
-from tidings.operators.writes import TableExistsError
+from tidings.operators.writes import TableExistsError, current_version, publish_version
 from tidings.plans import reports, tables
 from tidings.streaming import counts as sc
 from tidings.streaming.ingest import landing_stream
@@ -86,9 +86,41 @@ def test_rewrite_by_day(spark, workdir):
     target = f"{workdir}/byday"
     out = tables.rewrite_by_day(stored_df(spark), target)
     assert sorted(r["id"] for r in out.collect()) == [10, 11, 20, 90]
-    assert sorted(d for d in os.listdir(target) if d.startswith("day=")) == ["day=2021-02-28", "day=2021-03-01"]
+    first = current_version(spark, target)
+    assert sorted(d for d in os.listdir(first) if d.startswith("day=")) == ["day=2021-02-28", "day=2021-03-01"]
     tables.rewrite_by_day(stored_df(spark).where("id <> 90"), target)
-    assert sorted(r["id"] for r in spark.read.parquet(target).collect()) == [10, 11, 20]
+    assert sorted(r["id"] for r in spark.read.parquet(current_version(spark, target)).collect()) == [10, 11, 20]
+    assert spark.read.parquet(first).count() == 4  # readers of the earlier version still can
+
+
+def test_a_failed_write_keeps_the_current_version(spark, workdir):
+    df = spark.range(3)
+    publish_version(spark, df, f"{workdir}/t", lambda d, p: d.write.parquet(p))
+    before = current_version(spark, f"{workdir}/t")
+
+    def fail(d, path):
+        d.write.parquet(path)
+        raise OSError("made-up failure")
+
+    with pytest.raises(OSError):
+        publish_version(spark, df, f"{workdir}/t", fail)
+    assert current_version(spark, f"{workdir}/t") == before and current_version(spark, f"{workdir}/other") is None
+
+
+def test_refreshed_counters(spark, workdir):
+    """Invented counters: a lower one counts, a null one doesn't, posts never stored are not added."""
+    latest = spark.createDataFrame([(10, 9, None, 0, 5), (77, 1, 1, 1, 1)], "id long, reply_count int, retweet_count int, like_count int, quote_count int")
+    for _ in range(2):
+        out = tables.refresh_counters(stored_df(spark), latest, f"{workdir}/t")
+        got = {r["id"]: (r["replies"], r["retweets"], r["likes"], r["quotes"]) for r in out.collect()}
+        assert got == {10: (9, 2, 0, 5), 11: (1, 2, 3, 4), 20: (1, 2, 3, 4), 90: (1, 2, 3, 4)}
+
+
+def test_long_list_texts(spark):
+    long = "x\\\"" * 30_000
+    rows = spark.createDataFrame([([long, "NULL", None, "a b"],)], "a array<string>")
+    text = rows.select(tables.brace_literal(F.col("a")).alias("t"))
+    assert text.select(tables.brace_array(F.col("t"))).collect()[0][0] == [long, "NULL", None, "a b"]
 
 
 def test_watermarked_counts_drop_posts_a_day_behind(spark, workdir):

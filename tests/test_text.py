@@ -139,7 +139,7 @@ def test_model_backend_loads_once_per_worker(spark, workdir):
         return lambda t: [("PERSON", w) for w in t.split() if w[:1].isupper()]
 
     rows = [(i, f"Anna en Piet {i} zien Gent") for i in range(2000)]
-    df = spark.createDataFrame(rows, "id long, headline string").repartition(4)
+    df = spark.createDataFrame(rows, "id long, headline string").repartition(64)
     out = {r["id"]: [(e["label"], e["lemma"]) for e in r["entities"]] for r in entities.annotate_with_model(df, load).collect()}
     assert out[7] == [("PERSON", "Anna"), ("PERSON", "Piet"), ("PERSON", "Gent")] and len(out) == 2000
-    assert 1 <= len(open(log).read().split()) <= 4
+    assert 1 <= len(open(log).read().split()) <= spark.sparkContext.defaultParallelism

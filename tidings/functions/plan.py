@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,3 +16,12 @@ def computed_once(value: Column) -> Column:
     below, so the value is computed exactly once per row. Only one may appear per select.
     """
     return F.explode(F.array(value))
+
+
+# Join sides up to this many rows are broadcast to every task.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast if it holds at most ``max_rows`` rows; a larger side is shuffled."""
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -19,7 +19,9 @@ from tidings.operators import cursors as cur
 from tidings.operators import entities as ent
 from tidings.operators import quality
 from tidings.operators.cleaning import clean_posts as _clean_posts
+from tidings.operators.similarity import outlet_scoops as _outlet_scoops
 from tidings.operators.similarity import similar_pairs, stories
+from tidings.operators.topics import headline_topics as _headline_topics
 from tidings.operators.writes import FactTable
 from tidings.plans import entity_reports as er
 from tidings.plans import feed_reports as fr
@@ -41,13 +43,10 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-# Tables that grow with the data; the dimension and the dictionary stay small.
-_GROWING = ("feed_lines", "headlines")
-
-
 def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     prepare(spark)
-    return [t.spread(t.read_table(spark, root, n)) if n in _GROWING else t.read_table(spark, root, n) for n in names]
+    # Parsing JSON lines is worth spreading a small file over all cores; other reads are not.
+    return [t.spread(t.read_table(spark, root, n)) if n == "feed_lines" else t.read_table(spark, root, n) for n in names]
 
 
 def _posts(spark: SparkSession, root: str) -> DataFrame:
@@ -75,7 +74,7 @@ def clean_text(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_posts(spark: SparkSession, root: str) -> DataFrame:
     (gaz,) = _tables(spark, root, "gazetteer")
-    return _clean_posts(_posts(spark, root), gaz)
+    return _clean_posts(_posts(spark, root), gaz, work_dir=fresh_dir(spark, "cleaned"))
 
 
 def annotate_entities(spark: SparkSession, root: str) -> DataFrame:
@@ -147,12 +146,19 @@ def ingest_counts(spark: SparkSession, root: str) -> DataFrame:
     return _cycle(spark, root).counts
 
 
+def backfill_missed_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Append the landed posts that every ingest cycle skips because their account's cursor has passed them."""
+    feed, o, gaz = _tables(spark, root, "feed_lines", "outlets", "gazetteer")
+    table = FactTable(spark, fresh_dir(spark, "backfill") + "/headlines", seeds=[t.table_path(root, "headlines")])
+    return ing.backfill(table, src.read_posts(feed), o, gaz)
+
+
 def check_constraints(spark: SparkSession, root: str) -> DataFrame:
     """Violations of a batch made from every readable line (counters read as 64-bit)."""
     feed, h, gaz = _tables(spark, root, "feed_lines", "headlines", "gazetteer")
     lines = src.classify_lines(feed, wide_counters=True)
     staged = fresh_dir(spark, "checked-batch")
-    _clean_posts(lines.where(F.col("reason").isNull()), gaz).write.parquet(staged)
+    _clean_posts(lines.where(F.col("reason").isNull()), gaz, work_dir=fresh_dir(spark, "cleaned")).write.parquet(staged)
     return quality.check_constraints(spark.read.parquet(staged), h)
 
 
@@ -195,6 +201,13 @@ def rewrite_headlines_by_day(spark: SparkSession, root: str) -> DataFrame:
     return out.select("id", "day", "account", "date", "headline", "likes")
 
 
+def refresh_counters(spark: SparkSession, root: str) -> DataFrame:
+    """Stored headlines with the newest counters that their posts have landed with."""
+    (h,) = _tables(spark, root, "headlines")
+    latest = fr.latest_engagement(_posts(spark, root))
+    return tb.refresh_counters(h, latest, fresh_dir(spark, "refreshed"))
+
+
 def gazetteer_conflicts(spark: SparkSession, root: str) -> DataFrame:
     (g,) = _tables(spark, root, "gazetteer")
     return quality.gazetteer_conflicts(g)
@@ -325,6 +338,22 @@ def entity_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     return er.entity_cooccurrence(h)
 
 
+def entity_cooccurrence_by_day(spark: SparkSession, root: str) -> DataFrame:
+    h, o = _tables(spark, root, "headlines", "outlets")
+    return er.entity_cooccurrence_by_day(h, o)
+
+
+def outlet_similarity(spark: SparkSession, root: str) -> DataFrame:
+    (h,) = _tables(spark, root, "headlines")
+    return er.outlet_similarity(h)
+
+
+def headline_topics(spark: SparkSession, root: str) -> DataFrame:
+    """The main topic of every stored headline, with the words that describe it."""
+    (h,) = _tables(spark, root, "headlines")
+    return _headline_topics(h)
+
+
 def entity_first_mention(spark: SparkSession, root: str) -> DataFrame:
     (h,) = _tables(spark, root, "headlines")
     return er.entity_first_mention(h)
@@ -359,6 +388,12 @@ def story_clusters(spark: SparkSession, root: str) -> DataFrame:
     return stories(h, threshold=0.7, max_day_gap=1)
 
 
+def outlet_scoops(spark: SparkSession, root: str) -> DataFrame:
+    """Which accounts break stories and which follow, over the stories of ``story_clusters``."""
+    (h,) = _tables(spark, root, "headlines")
+    return _outlet_scoops(h, stories(h, threshold=0.7, max_day_gap=1))
+
+
 # --------------------------------------------------------------------------------------------
 # Landing-zone reports
 

@@ -13,7 +13,7 @@ from tidings.operators.entities import entities_by_label, with_entities
 COUNTER_NAMES = dict(zip(schemas.POST_COUNTERS, schemas.COUNTER_COLUMNS))
 
 
-def clean_posts(posts: DataFrame, gazetteer: DataFrame, unique_ids: bool = False) -> DataFrame:
+def clean_posts(posts: DataFrame, gazetteer: DataFrame, unique_ids: bool = False, work_dir: str | None = None) -> DataFrame:
     """The 18 headline columns for every post row; no row is dropped or merged.
 
     The text is cleaned (null becomes ''), media becomes JSON text with the text 'null' for
@@ -26,6 +26,9 @@ def clean_posts(posts: DataFrame, gazetteer: DataFrame, unique_ids: bool = False
     ``(file_path, line_no)``, whose copies are identical, so no key is hot however often one
     text repeats; without those columns it joins on the cleaned text, which determines the
     entities.
+
+    Both the entity search and the output need the cleaned rows. With ``work_dir``, a folder that
+    doesn't exist yet, they are stored there and not computed twice.
     """
     lines = {"file_path", "line_no"} <= set(posts.columns)
     rows = posts.select(
@@ -39,6 +42,9 @@ def clean_posts(posts: DataFrame, gazetteer: DataFrame, unique_ids: bool = False
         *[F.col(src).alias(dst) for src, dst in COUNTER_NAMES.items()],
         *([F.struct("file_path", "line_no").alias("_line")] if lines and not unique_ids else []),
     )
+    if work_dir is not None:
+        rows.write.parquet(work_dir)
+        rows = posts.sparkSession.read.schema(rows.schema).parquet(work_dir)
     if unique_ids:
         annotated = with_entities(rows, gazetteer, key_col="id", text_col="headline")
     elif lines:

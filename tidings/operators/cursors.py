@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidings.functions.plan import broadcast_if_small
+from tidings.session import checkpoint_root
+
 SENTINEL = "1900-01-01 00:00:00Z"
 
 
@@ -60,16 +63,30 @@ def account_cursors(
     return marks.select("account", "date").unionByName(fresh.select("account", sentinel_date().alias("date")))
 
 
+def settled_cursors(cursors: DataFrame) -> DataFrame:
+    """``(_c_account, _c_date)``, computed once and broadcast if few enough.
+
+    Cursors are aggregated from the whole stored table, whose size hides from the planner that
+    there is only one row per account; left to itself it would shuffle the feed by account.
+    """
+    checkpoint_root(cursors.sparkSession)
+    return broadcast_if_small(cursors.select(F.col("account").alias("_c_account"), F.col("date").alias("_c_date")).checkpoint())
+
+
 def posts_since_cursor(posts: DataFrame, cursors: DataFrame) -> DataFrame:
     """Posts of accounts with a cursor, published at or after it (instants compare, not text).
 
-    A left-semi join on the account with the residual ``date >= cursor``. The cursor side is one
-    row per account; adaptive execution sees its real size after the aggregate and broadcasts it
-    when small, so the feed is never shuffled for it. Repeats and refetches stay.
+    A left-semi join on the account with the residual ``date >= cursor``; the feed stays where it
+    is, as the cursors are broadcast. Repeats and refetches stay.
     """
-    c = cursors.select(F.col("account").alias("_c_account"), F.col("date").alias("_c_date"))
-    cond = (posts["account"] == c["_c_account"]) & (posts["date"] >= c["_c_date"])
-    return posts.join(c, cond, "left_semi")
+    c = settled_cursors(cursors)
+    return posts.join(c, (posts["account"] == c["_c_account"]) & (posts["date"] >= c["_c_date"]), "left_semi")
+
+
+def posts_before_cursor(posts: DataFrame, cursors: DataFrame) -> DataFrame:
+    """Posts of accounts with a cursor, published before it: the ones no later cycle looks at."""
+    c = settled_cursors(cursors)
+    return posts.join(c, (posts["account"] == c["_c_account"]) & (posts["date"] < c["_c_date"]), "left_semi")
 
 
 def posts_since_file_cursor(posts: DataFrame, cursors: DataFrame) -> DataFrame:
@@ -103,7 +120,7 @@ def feed_take_while(posts: DataFrame, cursors: DataFrame) -> DataFrame:
     stops the file, and it and everything after it are dropped, even newer posts. Unreadable
     lines are not in ``posts`` and so never stop a file. A file landing twice is read once.
     """
-    c = cursors.select(F.col("account").alias("_c_account"), F.col("date").alias("_c_date"))
+    c = settled_cursors(cursors)
     lines = posts.dropDuplicates(["file_path", "line_no"])
     with_cursor = lines.join(c, lines["account"] == c["_c_account"], "inner")
     upto = Window.partitionBy("file_path").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)

@@ -14,6 +14,7 @@ Two backends share one interface, ``text -> array<struct<label, lemma>>`` in tex
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -189,6 +190,16 @@ def lemma_arrays(docs: DataFrame, gazetteer: DataFrame, id_col: str = "id", text
 # ---------------------------------------------------------------------------------------------
 # Model backend
 
+# Annotators of this Python worker, which serves many tasks, by the run they belong to.
+_LOADED: dict[str, Callable] = {}
+
+
+def _annotator(run_id: str, load_model: Callable[[], Callable]) -> Callable:
+    if run_id not in _LOADED:
+        _LOADED.clear()
+        _LOADED[run_id] = load_model()
+    return _LOADED[run_id]
+
 
 def annotate_with_model(
     docs: DataFrame,
@@ -205,14 +216,12 @@ def annotate_with_model(
     batches; nothing is collected.
     """
     schema = T.StructType([T.StructField(id_col, T.LongType()), T.StructField("entities", schemas.ENTITIES)])
-    cache: dict[str, Callable] = {}
+    run_id = uuid.uuid4().hex
 
     def run(batches):
         import pandas as pd
 
-        if "annotate" not in cache:
-            cache["annotate"] = load_model()
-        annotate = cache["annotate"]
+        annotate = _annotator(run_id, load_model)
         for pdf in batches:
             ents = [
                 [{"label": lab, "lemma": lem} for lab, lem in annotate(t if t is not None else "")]
@@ -231,9 +240,12 @@ def gazetteer_model(spark: SparkSession, gazetteer: DataFrame) -> Callable[[], C
     The dictionary is shipped to workers as a broadcast variable; the returned annotator uses
     the same tokens and longest-match rule as the gazetteer backend.
     """
-    rows = prepare_gazetteer(gazetteer).select("surface", "label", "lemma").toLocalIterator()
+    rows = prepare_gazetteer(gazetteer).select("surface", "label", "lemma").persist()
+    n = rows.count()
+    if n > BROADCAST_ROW_LIMIT:
+        raise ValueError(f"a dictionary of {n} rows is too large to send to every worker; use annotate_with_gazetteer")
     table: dict[str, list[tuple[str, str]]] = {}
-    for r in rows:
+    for r in rows.toLocalIterator():
         table.setdefault(r["surface"], []).append((r["label"], r["lemma"]))
     for v in table.values():
         v.sort()

@@ -58,46 +58,46 @@ def pagerank(
     rank(v) = (1 - d) / N + d * (sum over in-edges of rank(u) * w(u, v) / out_weight(u)
     + dangling / N). The rounds solve x = (1 - d) / N + d * P'x, in which dangling nodes
     simply pass nothing on; its solution normalised to sum 1 is exactly that PageRank, so no
-    round needs a global sum. Every ``check_every`` rounds the state is checkpointed (short
-    plans keep each round's planning cheap) and the largest relative change of the last round
-    is compared with ``tol``. The error left after a round that changed by at most ``tol`` is
-    below ``tol * d / (1 - d)``, under 3e-7 relative with the defaults.
+    round needs a global sum. Nodes without outgoing edges pass nothing on, so the rounds leave
+    them out and one last step ranks all nodes. Every ``check_every`` rounds the state is
+    checkpointed (short plans keep each round's planning cheap) and the largest relative change
+    of the last round is compared with ``tol``. The error left after a round that changed by at
+    most ``tol`` is below ``tol * d / (1 - d)``, under 3e-7 relative with the defaults.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(edges.sparkSession)
     e = edges.groupBy(F.col(src).alias("u"), F.col(dst).alias("v")).agg(F.sum(weight).cast("double").alias("w"))
-    out_w = e.groupBy("u").agg(F.sum("w").alias("ow"))
-    # Edges and ranks are both hash-partitioned by node, so a round shuffles only the inflow.
-    e = e.join(out_w, "u").select("u", "v", (F.col("w") / F.col("ow")).alias("p")).repartition(parts, "u").checkpoint()
-    nodes = e.select(F.col("u").alias("node")).union(e.select(F.col("v").alias("node"))).distinct()
-    nodes = nodes.repartition(parts, "node").checkpoint()
+    e = e.join(e.groupBy("u").agg(F.sum("w").alias("ow")), "u").select("u", "v", (F.col("w") / F.col("ow")).alias("p")).checkpoint()
+    senders = e.select("u").distinct()
+    nodes = senders.union(e.select("v")).distinct().withColumnRenamed("u", "node")
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(None).cast("double"))
     base = (1.0 - damping) / n
-    # A zero-weight loop on every node makes one aggregate produce every node's new rank, so a
-    # round is one join and one aggregate; the old ranks are joined only on checking rounds.
-    loops = nodes.select(F.col("node").alias("u"), F.col("node").alias("v"), F.lit(0.0).alias("p"))
-    e = e.unionByName(loops).repartition(parts, "u").checkpoint()
-    x = nodes.select("node", F.lit(1.0 / n).alias("x"))
+
+    def loops(of: DataFrame) -> DataFrame:
+        """Zero-weight loops, so that one aggregate gives every node a rank."""
+        name = of.columns[0]
+        return of.select(F.col(name).alias("u"), F.col(name).alias("v"), F.lit(0.0).alias("p"))
+
+    def step(links: DataFrame, x: DataFrame) -> DataFrame:
+        inflow = links.join(x.withColumnRenamed("node", "u"), "u", "left").groupBy(F.col("v").alias("node"))
+        return inflow.agg((F.lit(base) + F.lit(damping) * F.sum(F.coalesce("x", F.lit(0.0)) * F.col("p"))).alias("x"))
+
+    core = e.join(senders.select(F.col("u").alias("v")), "v", "left_semi").select("u", "v", "p").unionByName(loops(senders)).checkpoint()
+    x = senders.select(F.col("u").alias("node"), F.lit(1.0 / n).alias("x"))
     for i in range(1, max_rounds + 1):
-        new = e.join(x.withColumnRenamed("node", "u"), "u").groupBy(F.col("v").alias("node")).agg(
-            (F.lit(base) + F.lit(damping) * F.sum(F.col("x") * F.col("p"))).alias("x")
-        )
+        new = step(core, x)
         if i % check_every == 0 or i == max_rounds:
             new = new.checkpoint()
-            delta = (
-                new.join(x.withColumnRenamed("x", "_old"), "node")
-                .agg(F.max(F.abs(F.col("x") - F.col("_old")) / F.col("_old")))
-                .collect()[0][0]
-            )
+            change = F.max(F.abs(F.col("x") - F.col("_old")) / F.col("_old"))
+            delta = new.join(x.withColumnRenamed("x", "_old"), "node").agg(change).collect()[0][0]
             x = new
-            if delta is not None and delta < tol:
+            if delta < tol:
                 break
         else:
             x = new
     else:
         raise RuntimeError(f"ranks still change by more than {tol} after {max_rounds} rounds")
+    x = step(e.unionByName(loops(nodes)), x).checkpoint()
     total = x.agg(F.sum("x")).collect()[0][0]
     return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))

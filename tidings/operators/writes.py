@@ -1,4 +1,4 @@
-"""Writing tables all or nothing: batch publishing, atomic swaps and table creation.
+"""Writing tables all or nothing: batch publishing, table versions and table creation.
 
 Parquet has no transactions, so a batch becomes visible by renaming a finished staging
 folder into the table folder. Readers list only ``batch=<id>`` folders; staging folders start
@@ -218,23 +218,42 @@ def _marks_of(rows: DataFrame) -> DataFrame:
     return rows.groupBy("account").agg(F.max("date").alias("date")).select("account", "date")
 
 
-def swap_in(spark: SparkSession, df: DataFrame, target: str, write) -> DataFrame:
-    """Replace the folder ``target`` by the output of ``write(df, path)`` atomically.
+POINTER = "CURRENT"
 
-    The new version is written next to the target, then the old one is renamed aside and the
-    new one renamed in. Readers that already listed the old files keep reading them; new
-    readers see only the new layout. The old version is kept as ``<target>.old-*`` unless this
-    call created it itself.
+
+def current_version(spark: SparkSession, target: str) -> str | None:
+    """The folder of the newest published version of the table ``target``; null before the first."""
+    fs, pointer = _fs(spark, f"{target}/{POINTER}")
+    if not fs.exists(pointer):
+        return None
+    stream = fs.open(pointer)
+    try:
+        return f"{target}/{spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, 'UTF-8')}"
+    finally:
+        stream.close()
+
+
+def publish_version(spark: SparkSession, df: DataFrame, target: str, write) -> str:
+    """Make the output of ``write(df, path)`` the current version of the table ``target``.
+
+    Every version is a folder of its own below ``target``; a one-line file names the current one
+    and is replaced by a single rename, so readers find the old version or the new one at any
+    moment. Earlier versions stay for readers that have already opened them.
     """
     import uuid
 
-    tag = uuid.uuid4().hex[:8]
-    staging = f"{target}.new-{tag}"
-    write(df, staging)
-    if path_exists(spark, target):
-        rename(spark, target, f"{target}.old-{tag}")
-    rename(spark, staging, target)
-    return spark.read.parquet(target)
+    version = f"version-{uuid.uuid4().hex[:12]}"
+    write(df, f"{target}/{version}")
+    fs, draft = _fs(spark, f"{target}/_{version}")
+    out = fs.create(draft)
+    out.write(version.encode())
+    out.close()
+    sc = spark.sparkContext
+    hadoop = sc._jvm.org.apache.hadoop.fs
+    how = sc._gateway.new_array(hadoop.Options.Rename, 1)
+    how[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(fs.getUri(), sc._jsc.hadoopConfiguration()).rename(draft, hadoop.Path(f"{target}/{POINTER}"), how)
+    return f"{target}/{version}"
 
 
 def create_empty(spark: SparkSession, path: str, schema) -> None:

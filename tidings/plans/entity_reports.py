@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings import schemas
+from tidings.functions.plan import broadcast_if_small
 from tidings.functions.timefn import utc_day
+from tidings.operators.quality import distinct_outlets
 from tidings.plans.reports import join_outlets
 
 
@@ -29,12 +31,21 @@ def mentions(headlines: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def entity_timeline(headlines: DataFrame, outlets: DataFrame) -> DataFrame:
-    """Mentions per (UTC day, country, label, lemma), and how many headlines mention it."""
-    base = join_outlets(headlines.select("id", "account", "date", *schemas.ENTITY_NAMES), outlets)
-    m = mentions(base.withColumn("day", utc_day(F.col("date"))), ["id", "day", "country"])
-    per_headline = m.groupBy("day", "country", "label", "lemma", "id").agg(F.count(F.lit(1)).alias("_n"))
-    return per_headline.groupBy("day", "country", "label", "lemma").agg(
-        F.sum("_n").cast("long").alias("n_mentions"), F.count(F.lit(1)).alias("n_headlines")
+    """Mentions per (UTC day, country, label, lemma), and how many headlines mention it.
+
+    Repeats are counted inside the headline's row, so one aggregate gives both numbers. An account
+    with several outlet rows in a country counts its mentions once per row, its headlines once.
+    """
+    countries = distinct_outlets(outlets).groupBy("account", "country").agg(F.count(F.lit(1)).alias("_rows"))
+
+    def counted(name: str) -> Column:
+        lemmas = F.coalesce(F.col(name), F.array().cast("array<string>"))
+        return F.transform(F.array_distinct(lemmas), lambda x: F.struct(
+            F.lit(name).alias("label"), x.alias("lemma"), F.size(F.filter(lemmas, lambda y: y.eqNullSafe(x))).alias("n")))
+
+    found = headlines.select("account", utc_day(F.col("date")).alias("day"), F.explode(F.concat(*[counted(c) for c in schemas.ENTITY_NAMES])).alias("_m"))
+    return found.join(broadcast_if_small(countries), "account").groupBy("day", "country", "_m.label", "_m.lemma").agg(
+        F.sum(F.col("_m.n") * F.col("_rows")).alias("n_mentions"), F.count(F.lit(1)).alias("n_headlines")
     )
 
 
@@ -62,15 +73,27 @@ def trending_entities(headlines: DataFrame, min_mentions: int = 5, jump: float =
 
 
 def entity_cooccurrence(headlines: DataFrame, min_headlines: int = 2) -> DataFrame:
-    """Headlines holding both of two distinct lemmas, for pairs seen in ``min_headlines`` or more.
+    """Headlines holding both of two distinct lemmas, for pairs seen in ``min_headlines`` or more."""
+    pairs = _lemma_pairs(headlines, [])
+    return pairs.groupBy("lemma_a", "lemma_b").agg(F.count(F.lit(1)).alias("n_headlines")).where(F.col("n_headlines") >= min_headlines)
+
+
+def entity_cooccurrence_by_day(headlines: DataFrame, outlets: DataFrame) -> DataFrame:
+    """Headlines holding both of two distinct lemmas, per UTC day and outlet country."""
+    countries = broadcast_if_small(outlets.select("account", "country").distinct())
+    pairs = _lemma_pairs(headlines, ["account", "date"]).join(countries, "account")
+    return pairs.groupBy(utc_day(F.col("date")).alias("day"), "country", "lemma_a", "lemma_b").agg(F.count(F.lit(1)).alias("n_headlines"))
+
 
-    Pairs are formed inside each headline from its own distinct lemma set (bounded by the text),
-    then counted with partial aggregation.
+def _lemma_pairs(headlines: DataFrame, keep: list[str]) -> DataFrame:
+    """Every pair of distinct lemmas of each headline, with the ``keep`` columns.
+
+    Pairs are formed inside each headline from its own distinct lemma set (bounded by the text).
     """
-    all_lemmas = F.array_sort(F.array_distinct(F.flatten(F.array(*[
+    all_lemmas = F.array_sort(F.array_distinct(F.array_compact(F.flatten(F.array(*[
         F.coalesce(F.col(c), F.array().cast("array<string>")) for c in schemas.ENTITY_NAMES
-    ]))))
-    sets = headlines.select(all_lemmas.alias("_l")).where(F.size("_l") >= 2)
+    ])))))
+    sets = headlines.select(*keep, all_lemmas.alias("_l")).where(F.size("_l") >= 2)
     pairs = F.flatten(
         F.transform(
             "_l",
@@ -81,12 +104,25 @@ def entity_cooccurrence(headlines: DataFrame, min_headlines: int = 2) -> DataFra
         )
     )
     # The last element has no later partner; slice then returns nothing beyond the end.
-    exploded = sets.select(F.explode(pairs).alias("p")).select("p.lemma_a", "p.lemma_b").where(
-        F.col("lemma_a") < F.col("lemma_b")
-    )
-    return exploded.groupBy("lemma_a", "lemma_b").agg(F.count(F.lit(1)).alias("n_headlines")).where(
-        F.col("n_headlines") >= min_headlines
+    return sets.select(*keep, F.explode(pairs).alias("p")).select(*keep, "p.lemma_a", "p.lemma_b").where(F.col("lemma_a") < F.col("lemma_b"))
+
+
+def outlet_similarity(headlines: DataFrame) -> DataFrame:
+    """``(account_a, account_b, n_shared, similarity)``: cosine of two accounts' lemma counts.
+
+    Mentions shrink to one count per account and lemma before anything is paired, so the work
+    follows the numbers of accounts and lemmas, not of headlines.
+    """
+    counts = mentions(headlines, ["account"]).where(F.col("lemma").isNotNull()).groupBy("account", "lemma").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    squares = counts.groupBy("account").agg(F.sum(F.col("n") * F.col("n")).alias("sq"))
+    a, b = (counts.select(F.col("account").alias(f"account_{s}"), "lemma", F.col("n").alias(f"n_{s}")) for s in "ab")
+    shared = a.join(b, "lemma").where(F.col("account_a") < F.col("account_b")).groupBy("account_a", "account_b").agg(
+        F.count(F.lit(1)).alias("n_shared"), F.sum(F.col("n_a") * F.col("n_b")).alias("dot")
     )
+    for s in "ab":
+        shared = shared.join(squares.select(F.col("account").alias(f"account_{s}"), F.col("sq").alias(f"sq_{s}")), f"account_{s}")
+    cosine = F.least(F.lit(1.0), F.col("dot") / F.sqrt(F.col("sq_a") * F.col("sq_b")))
+    return shared.select("account_a", "account_b", "n_shared", cosine.alias("similarity"))
 
 
 def entity_first_mention(headlines: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Reports over the landing zone: posts as landed, before and beside the stored table.
 
-Most of them look at one record per post id at its earliest landing (``first_landings``),
+Most of them look at one record per post id at its earliest landing,
 which shuffles the posts once by id; the aggregates after it run with partial aggregation.
 """
 
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidings import schemas
+from tidings.functions.plan import computed_once
 from tidings.functions.text import hashtags, is_repost, mentions
 from tidings.functions.timefn import utc_day
 from tidings.operators.cursors import drop_stored_posts, earliest_landing, latest_landing, tracked_accounts
@@ -23,14 +24,15 @@ def hashtag_counts(posts: DataFrame) -> DataFrame:
 
 
 def mention_graph(posts: DataFrame) -> DataFrame:
-    """``(source, target, n_mentions, n_posts)``: account-to-handle mention edges, lower-cased."""
+    """``(source, target, n_mentions, n_posts)``: account-to-handle mention edges, lower-cased.
+
+    Repeats are counted inside the post's row, so one aggregate gives both numbers.
+    """
     first = earliest_landing(posts.select("id", "account", "text", "landed_at", "file_path", "line_no"))
-    m = first.select("id", F.lower("account").alias("source"), F.explode(mentions(F.col("text"))).alias("target"))
-    m = m.where(F.col("source") != F.col("target"))
-    per_post = m.groupBy("source", "target", "id").agg(F.count(F.lit(1)).alias("_n"))
-    return per_post.groupBy("source", "target").agg(
-        F.sum("_n").cast("long").alias("n_mentions"), F.count(F.lit(1)).alias("n_posts")
-    )
+    named = first.select(F.lower("account").alias("source"), computed_once(mentions(F.col("text"))).alias("all"))
+    times = F.transform(F.array_distinct("all"), lambda x: F.struct(x.alias("target"), F.size(F.filter("all", lambda y: y == x)).alias("n")))
+    m = named.select("source", F.explode(times).alias("m")).select("source", "m.target", "m.n").where(F.col("source") != F.col("target"))
+    return m.groupBy("source", "target").agg(F.sum("n").alias("n_mentions"), F.count(F.lit(1)).alias("n_posts"))
 
 
 def mention_pagerank(posts: DataFrame) -> DataFrame:
@@ -138,3 +140,11 @@ def link_domains(posts: DataFrame, headlines: DataFrame) -> DataFrame:
     links = records.select("account", F.explode("links").alias("link")).where(F.col("link").contains("://"))
     host = F.lower(F.regexp_extract("link", r"://([^/]*)", 1))
     return links.groupBy("account", host.alias("host")).agg(F.count(F.lit(1)).alias("n_links"))
+
+
+def rejects_by_step(rejected: DataFrame, steps: DataFrame) -> DataFrame:
+    """``(step, reason, n_lines)`` of the lines an ingest stream rejected.
+
+    ``steps`` tells in which landing step each ``file_path`` arrived.
+    """
+    return rejected.join(steps.select("file_path", "step").distinct(), "file_path").groupBy("step", "reason").agg(F.count(F.lit(1)).alias("n_lines"))

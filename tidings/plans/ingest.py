@@ -23,6 +23,7 @@ from tidings.operators.cursors import (
     account_cursors,
     drop_stored_posts,
     earliest_landing,
+    posts_before_cursor,
     posts_since_cursor,
     posts_since_file_cursor,
 )
@@ -59,11 +60,30 @@ def new_posts(
     stream uses it to get the same rows however its files are grouped into micro-batches.
     """
     cursors = account_cursors(stored, outlets, backfill_new, marks)
-    if sequential_files:
-        unseen = posts.join(_stored_ids_in_range(stored, posts), "id", "left_anti")
-        return earliest_landing(posts_since_file_cursor(unseen, cursors))
+    # Cursors only move forward, so a post older than the stored one is out in either mode.
     since = posts_since_cursor(posts, cursors)
-    return drop_stored_posts(since, _stored_ids_in_range(stored, since))
+    known = _stored_ids_in_range(stored, since)
+    if sequential_files:
+        return earliest_landing(posts_since_file_cursor(since.join(known, "id", "left_anti"), cursors))
+    return drop_stored_posts(since, known)
+
+
+def missed_posts(posts: DataFrame, stored: DataFrame, outlets: DataFrame, marks: DataFrame | None = None) -> DataFrame:
+    """One row per landed post that is older than its account's cursor and was never stored."""
+    older = posts_before_cursor(posts, account_cursors(stored, outlets, marks=marks))
+    return drop_stored_posts(older, _stored_ids_in_range(stored, older))
+
+
+def backfill(table: FactTable, posts: DataFrame, outlets: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Append the posts that ingest cycles have passed over, and return the appended rows.
+
+    Older posts never move a cursor, so this doesn't affect later cycles; a second run over the
+    same posts finds them stored and appends nothing.
+    """
+    fresh = missed_posts(posts, table.read(), outlets, table.marks()).persist()
+    _, published, path = append_batch(table, clean_posts(fresh, gazetteer, unique_ids=True))
+    fresh.unpersist()
+    return table.read_staged(path) if published else table.spark.createDataFrame([], table.schema)
 
 
 def ingest_batch(

@@ -10,18 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidings.functions.plan import broadcast_if_small
 from tidings.functions.timefn import iso_week_monday, on_day, utc_day
 from tidings.operators.quality import distinct_outlets
 
-# Outlet dimensions up to this many rows are broadcast to every task.
-DIMENSION_BROADCAST_ROWS = 1_000_000
-
 
 def dimension(outlets: DataFrame) -> DataFrame:
     """The outlet dimension, exact repeats once, broadcast when its checked size allows."""
-    d = distinct_outlets(outlets)
-    n = d.count()
-    return F.broadcast(d) if n <= DIMENSION_BROADCAST_ROWS else d
+    return broadcast_if_small(distinct_outlets(outlets))
 
 
 def headlines_on_day(headlines: DataFrame, day: str, tz: str = "UTC") -> DataFrame:
@@ -61,13 +57,14 @@ def country_category_cube(headlines: DataFrame, outlets: DataFrame) -> DataFrame
     """Per UTC day, counts over every combination of country, category and importance.
 
     ``grouping_level`` has bit 2 for country, bit 1 for category, bit 0 for importance; a set
-    bit means that column is aggregated away, which tells a stored null from 'all'.
+    bit means that column is aggregated away, which tells a stored null from 'all'. Headlines
+    are counted per day and finest combination first, so only those counts are multiplied.
     """
-    j = join_outlets(headlines.select("account", "date"), outlets).withColumn("day", utc_day(F.col("date")))
     dims = ["country", "category", "importance"]
+    j = join_outlets(headlines.select("account", "date"), outlets).groupBy(utc_day(F.col("date")).alias("day"), *dims).agg(F.count(F.lit(1)).alias("n"))
     sets = [["day", *[d for bit, d in enumerate(dims) if not (mask >> (2 - bit)) & 1]] for mask in range(8)]
     return j.groupingSets(sets, "day", *dims).agg(
-        F.grouping_id().cast("int").alias("grouping_level"), F.count(F.lit(1)).alias("n_headlines")
+        F.grouping_id().cast("int").alias("grouping_level"), F.sum("n").alias("n_headlines")
     ).select("day", *dims, "grouping_level", "n_headlines")
 
 

@@ -10,12 +10,6 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC: all stored instants and UTC-day reports assume it."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    return spark
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

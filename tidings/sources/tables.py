@@ -33,10 +33,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def headlines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "headlines")
-
-
 def outlets(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "outlets")
 

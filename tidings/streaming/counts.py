@@ -14,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidings import schemas
 from tidings.functions.timefn import local_day
-from tidings.operators.quality import distinct_outlets
 from tidings.operators.writes import is_file, path_exists
+from tidings.plans.reports import dimension
 from tidings.sources.posts import read_posts
 
 
@@ -58,7 +58,7 @@ def start_daily_counts(
     No watermark: a headline that arrives late still counts in its own day; the state is one
     row per (day, country).
     """
-    dim = F.broadcast(distinct_outlets(outlets).select("account", "country"))
+    dim = dimension(outlets).select("account", "country")
     agg = (
         headlines.join(dim, "account")
         .groupBy(local_day(F.col("date"), tz).alias("day"), "country")
@@ -76,7 +76,7 @@ def start_sliding_counts(
     Ids are de-duplicated with streaming state so a refetched post counts once; no watermark
     is set, so no late post is dropped.
     """
-    dim = F.broadcast(distinct_outlets(outlets).select("account", "country"))
+    dim = dimension(outlets).select("account", "country")
     posts = read_posts(feed).select("id", "account", "date").dropDuplicates(["id"])
     agg = (
         posts.join(dim, "account")
