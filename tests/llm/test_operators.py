@@ -185,6 +185,21 @@ def test_text_likelihood_handles_odd_rows(docs, tokenizer_dir):
     assert (unseen.n_known == 0).all() and (unseen.base_score == 0).all() and np.isfinite(unseen.score).all()
 
 
+def test_texts_make_their_own_words_likelier(spark, tokenizer_dir):
+    prepare(spark)
+    training = spark.createDataFrame([(i, "red green blue red" if i % 2 else "red blue") for i in range(20)], "doc_id long, text string")
+    texts = ["", "red", "blue", "red blue red red blue", "unseen", "unseen unseen red"]
+    scored = lattice.learn_and_score(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), training, f"{tokenizer_dir}/piece_bpe_32k.model", group_col=None)
+    score = {texts[r["doc_id"]]: r["score"] for r in scored.collect()}
+    end, size = 10 ** score[""], 2_000.0
+    for text in ("red blue red red blue", "unseen unseen red"):
+        words, want = text.split(), math.log10(end)
+        for i, w in enumerate(words):
+            share = 10 ** score[w] / end / (1 - end)
+            want += math.log10((words[:i].count(w) + size * share) / (i + size) * (1 - end))
+        assert score[text] == pytest.approx(want, abs=1e-3)
+
+
 def test_similar_documents_on_odd_rows(docs):
     value = lambda x: -1 if x is None else x
     found = sorted((value(r["doc_id"]), value(r["class_id"]), r["n_links"]) for r in ngram_join.similarity_classes(docs).collect())

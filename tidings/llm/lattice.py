@@ -2,11 +2,12 @@
 
 A public tokenizer's pieces and their scores start the model; expectation-maximisation over the
 corpus' word counts re-estimates them. The forward recursion runs in log space over all
-words of a length at once.
+words of a length at once. Within a text, words that it has used before become more likely.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 
@@ -190,7 +191,7 @@ def fit(counts: DataFrame, pieces: Pieces, rounds: int = 2) -> Pieces:
     return pieces
 
 
-def score_texts(docs: DataFrame, counts: DataFrame, pieces: Pieces, head_words: int = 200_000, steady: float = 1_000.0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, counts: DataFrame, pieces: Pieces, head_words: int = 200_000, steady: float = 1_000.0, concentration: float = 2_000.0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` per row, scores as log10 probabilities.
 
     Tokens are the words and one end per text. ``base_score`` is the add-one word model of
@@ -200,6 +201,11 @@ def score_texts(docs: DataFrame, counts: DataFrame, pieces: Pieces, head_words:
     frequencies of their own per group in ``counts``, and a text's probability is the mean over
     the groups, weighted by their sizes. These words are looked up in a table of that bounded
     size; all rarer words are joined with their counts, so counts of any size work.
+
+    A text repeats its own words, so its word probabilities are drawn from a Dirichlet distribution
+    around the model's, as if ``concentration`` words had been read before: after i words, k of them w,
+    the next is w with probability (k + concentration * p(w)) / (i + concentration). For repeats of
+    words outside the table the second term is too small to matter and left out.
     Null and empty texts are one end token; repeated and null ids keep their rows; an
     empty table gives no rows; other columns are ignored.
     """
@@ -214,20 +220,31 @@ def score_texts(docs: DataFrame, counts: DataFrame, pieces: Pieces, head_words:
     starts = np.asarray([p.startswith(SPACE) for p in pieces.pieces], bool)
     boundary = float(np.exp(pieces.end) / (np.exp(pieces.end) + np.exp(pieces.logp[starts]).sum()))
     share = 1 - max(once, 1) / total if total > 1 else 0.0
-    end = float(np.log10(share * texts / max(total, 1) + (1 - share) * boundary))
+    end = share * texts / max(total, 1) + (1 - share) * boundary
     lattice = np.log(1 - share) + pieces.log_likelihood(keys)
     known = np.exp(np.logaddexp(lattice, np.log(np.maximum(share * n / max(total, 1), 1e-300))))
     # Frequencies per group share out the head's probability; groups with few words stay close to all.
     by_group = (by + steady * known / max(known.sum(), 1e-300)) / (by.sum(1, keepdims=True) + steady) * known.sum()
-    tables = np.log10(np.vstack([known, by_group]) if keys else np.zeros((1 + len(group_texts), 0)))
+    scale = concentration / (1 - end)  # p(w) is the probability of w given that the text goes on
+    weights = scale * (np.vstack([known, by_group]).T if keys else np.zeros((0, 1 + len(group_texts))))
     sizes = np.append(max(texts - group_texts.sum(), 0), group_texts) + 1
-    prior = np.log10(sizes / sizes.sum())
-    shared = spark.sparkContext.broadcast((pieces, {k: i for i, k in enumerate(keys)}, np.log10((n + 1) / floor), tables, prior))
+    prior = np.log(sizes / sizes.sum())
+    shared = spark.sparkContext.broadcast((pieces, {k: i for i, k in enumerate(keys)}, np.log10((n + 1) / floor), np.ascontiguousarray(weights), prior))
     names = ["row", "doc_id", "word", "times", "n_tokens", "n_known", "base", "score"]
     types = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
 
+    def head_score(here: np.ndarray, weights: np.ndarray, prior: np.ndarray) -> float:
+        """Natural log of the product of k + weight over the words of the table, as a mean over the groups."""
+        here = np.sort(here)
+        first = np.flatnonzero(np.diff(here, prepend=-1))
+        before = np.arange(len(here)) - np.repeat(first, np.diff(first, append=len(here)))
+        each = prior.copy()
+        for i in range(0, len(here), 50_000):
+            each += np.log(before[i : i + 50_000, None] + weights[here[i : i + 50_000]]).sum(0)
+        return float(each.max() + np.log(np.exp(each - each.max()).sum()))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, index, base, tables, prior = shared.value
+        model, index, base, weights, prior = shared.value
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
             rare: list[tuple] = []
@@ -236,11 +253,12 @@ def score_texts(docs: DataFrame, counts: DataFrame, pieces: Pieces, head_words:
                 words = words_of(text)
                 at = np.fromiter([index.get(w, -1) for w in words], "i8", len(words))
                 here = at[at >= 0]
+                others = Counter([words[i] for i in np.flatnonzero(at < 0)])
+                rare += [(row, doc_id, w, k) for w, k in others.items()]
+                score = head_score(here, weights, prior) + len(others) * math.log(scale) + sum(math.lgamma(k) for k in others.values() if k > 2)
+                score += math.lgamma(concentration) - math.lgamma(concentration + len(words)) + len(words) * math.log(1 - end) + math.log(end)
                 # The row of the text itself has a key that no word has.
-                each = tables[:, here].sum(1) + prior
-                score = each.max() + np.log10((10 ** (each - each.max())).sum())
-                whole.append((row, doc_id, b" %d" % row, 0, len(words) + 1, len(here) + (texts > 0), float(base[here].sum()) + np.log10((texts + 1) / floor), float(score) + end))
-                rare += [(row, doc_id, w, k) for w, k in Counter([words[i] for i in np.flatnonzero(at < 0)]).items()]
+                whole.append((row, doc_id, b" %d" % row, 0, len(words) + 1, len(here) + (texts > 0), float(base[here].sum()) + np.log10((texts + 1) / floor), score / LN10))
                 row += 1
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*whole), types)], names=names)
             if rare:
@@ -265,7 +283,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, pieces: Pieces, head_words:
             F.sum("n_tokens").alias("n_tokens"),
             F.sum(F.when(rare & (c > 0), F.col("times")).otherwise(F.col("n_known"))).alias("n_known"),
             F.sum(F.when(rare, F.col("times") * F.log10((c + 1) / F.lit(float(floor)))).otherwise(F.col("base"))).alias("base_score"),
-            F.sum(F.when(rare, F.col("times") * blended).otherwise(F.col("score"))).alias("score"),
+            F.sum(F.when(rare, blended).otherwise(F.col("score"))).alias("score"),
         )
         .select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
     )
