@@ -236,11 +236,14 @@ def score_texts(docs: DataFrame, counts: DataFrame, pieces: Pieces, head_words:
     def head_score(here: np.ndarray, weights: np.ndarray, prior: np.ndarray) -> float:
         """Natural log of the product of k + weight over the words of the table, as a mean over the groups."""
         here = np.sort(here)
-        first = np.flatnonzero(np.diff(here, prepend=-1))
-        before = np.arange(len(here)) - np.repeat(first, np.diff(first, append=len(here)))
+        at, first = np.arange(len(here)), np.zeros(len(here), "i8")
+        first[1:] = at[1:] * (here[1:] != here[:-1])
+        before = at - np.maximum.accumulate(first)
         each = prior.copy()
         for i in range(0, len(here), 50_000):
-            each += np.log(before[i : i + 50_000, None] + weights[here[i : i + 50_000]]).sum(0)
+            factor = weights.take(here[i : i + 50_000], 0)
+            factor += before[i : i + 50_000, None]
+            each += np.log(factor, out=factor).sum(0)
         return float(each.max() + np.log(np.exp(each - each.max()).sum()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
