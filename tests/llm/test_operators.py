@@ -102,6 +102,20 @@ def test_mixing_keeps_every_row(docs):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mixing_keeps_every_row_of_more_sources_than_slots(spark):
+    prepare(spark)
+    few = spark.range(1_500).select("id", F.concat(F.lit("s"), F.col("id") % 750).alias("source"))
+    hot = spark.range(1_500, 5_000).select("id", F.lit("hot").alias("source"))
+    mixed = mixing.mix_sources(few.unionByName(hot).withColumnRenamed("id", "doc_id"), block_rows=1, cycle=100).toPandas()
+    assert sorted(mixed.doc_id) == list(range(5_000))
+    assert not mixed.duplicated("slot").any()
+    # Until the small sources run out, the large one is within one block of its target.
+    share = 3_500**0.5 / (3_500**0.5 + 750 * 2**0.5)
+    first = mixed.sort_values("slot").head(1_000)
+    assert (abs((first.source == "hot").cumsum() - share * (first.slot + 1)) < 1 + 0.01 * first.slot).all()
+    assert first[first.source != "hot"].source.value_counts().between(1, 2).all()
+
+
 def test_secrets_by_pattern_and_by_format(spark):
     # All credentials here are made up for the test.
     digits = np.random.default_rng(3)

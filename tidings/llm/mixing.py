@@ -5,6 +5,10 @@ floor(k / w) and must run before slot ceil((k + 1) / w); in every slot the relea
 the earliest deadline runs. So after any number of slots each source is within one block of its
 target. With weights in whole parts of a cycle the schedule repeats, so one cycle is worked out
 and every block finds its slot with arithmetic: no source is ever gathered or walked in order.
+
+Sources of nearly equal weight share a lane of the schedule and take its slots in turn, which keeps
+each of them within one block of its target too. The number of lanes depends on how far the weights
+spread and not on the number of sources, so the cycle stays short for any number of them.
 """
 
 from __future__ import annotations
@@ -14,31 +18,39 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 ROWS_PER_BUCKET = 5_000
+#: A cycle has at least this many slots for each source or lane, so that whole parts come close to the weights.
+SLOTS_EACH = 16
+#: Lanes for each factor e between weights (they differ by 2 percent), and the lanes below the heaviest one.
+LANES_PER_E, LANES = 50, 700
 
 
 def cycle_schedule(weights: DataFrame, cycle: int) -> DataFrame:
-    """``source, parts, nth, slot`` of one cycle of ``cycle`` slots; ``weights`` is ``source, weight``.
+    """``source, parts, nth, slot, cycle`` of one cycle; ``weights`` is ``source, weight``.
 
-    Weights become whole parts of the cycle by largest remainder, at least one part each. The
-    table of sources must be small (it is one row of arrays here), at most ``cycle`` sources.
+    The cycle has ``cycle`` slots, or more if there are many sources. Weights become whole parts
+    of it by largest remainder, at least one part each. The table of sources must be small (it is
+    one row of arrays here).
     """
     total = W.partitionBy()
-    share = F.col("weight") / F.sum("weight").over(total) * (F.lit(cycle) - F.count("*").over(total))
-    parts = weights.select("source", share.alias("share"), F.count("*").over(total).alias("n_sources")).select(
-        "source", "n_sources", F.floor("share").alias("whole"), (F.col("share") - F.floor("share")).alias("part")
+    n_sources = F.count("*").over(total)
+    sized = weights.select("source", "weight", n_sources.alias("n_sources"), F.greatest(F.lit(cycle).cast("long"), n_sources * SLOTS_EACH).alias("cycle"))
+    share = F.col("weight") / F.sum("weight").over(total) * (F.col("cycle") - F.col("n_sources"))
+    parts = sized.select("source", "n_sources", "cycle", share.alias("share")).select(
+        "source", "n_sources", "cycle", F.floor("share").alias("whole"), (F.col("share") - F.floor("share")).alias("part")
     )
-    left = F.lit(cycle) - F.col("n_sources") - F.sum("whole").over(total)
+    left = F.col("cycle") - F.col("n_sources") - F.sum("whole").over(total)
     nth = F.row_number().over(W.partitionBy(F.lit(0)).orderBy(F.desc("part"), "source"))
-    parts = parts.select("source", (F.lit(1) + F.col("whole") + (nth <= left).cast("long")).alias("parts"))
-    rows = parts.agg(F.array_sort(F.collect_list(F.struct("source", "parts"))).alias("s"))
+    parts = parts.select("source", "cycle", (F.lit(1) + F.col("whole") + (nth <= left).cast("long")).alias("parts"))
+    rows = parts.agg(F.array_sort(F.collect_list(F.struct("source", "parts"))).alias("s"), F.max("cycle").alias("cycle"))
+    slots = F.col("cycle")
 
     def step(state: Column, slot: Column) -> Column:
         # Of the released blocks the one with the earliest deadline, then the first source.
         due = F.transform(
             F.col("s"),
             lambda s, i: F.when(
-                (F.get(state["done"], i) < s["parts"]) & (F.floor(F.get(state["done"], i) * cycle / s["parts"]) <= slot),
-                F.struct(F.ceil((F.get(state["done"], i) + 1) * cycle / s["parts"]).alias("deadline"), i.cast("int").alias("i")),
+                (F.get(state["done"], i) < s["parts"]) & (F.floor(F.get(state["done"], i) * slots / s["parts"]) <= slot),
+                F.struct(F.ceil((F.get(state["done"], i) + 1) * slots / s["parts"]).alias("deadline"), i.cast("int").alias("i")),
             ),
         )
         pick = F.array_min(F.filter(due, lambda d: d.isNotNull()))["i"]
@@ -48,16 +60,29 @@ def cycle_schedule(weights: DataFrame, cycle: int) -> DataFrame:
         )
 
     start = F.struct(F.transform("s", lambda s: F.lit(0).cast("long")).alias("done"), F.array().cast("array<int>").alias("picks"))
-    picks = F.aggregate(F.sequence(F.lit(0), F.lit(cycle - 1)), start, step, lambda state: state["picks"])
-    runs = rows.where(F.size("s") > 0).select("s", F.posexplode(picks).alias("slot", "i"))
+    picks = F.aggregate(F.sequence(F.lit(0).cast("long"), slots - 1), start, step, lambda state: state["picks"])
+    runs = rows.where(F.size("s") > 0).select("s", "cycle", F.posexplode(picks).alias("slot", "i"))
     return runs.select(
         F.get("s", "i")["source"].alias("source"),
         F.get("s", "i")["parts"].alias("parts"),
         (F.row_number().over(W.partitionBy("i").orderBy("slot")) - 1).alias("nth"),
         F.col("slot").cast("long").alias("slot"),
+        "cycle",
     )
 
 
+def lanes(weights: DataFrame) -> DataFrame:
+    """``source, weight, lane, member, members``: sources whose weights differ by about 2 percent at most share a lane.
+
+    Those below a millionth of the largest weight share the last lane.
+    """
+    level = F.round(F.log("weight") * LANES_PER_E)
+    level = F.greatest(level, F.max(level).over(W.partitionBy()) - LANES, F.lit(-1e9)).cast("long")
+    found = weights.select("source", "weight", level.alias("lane"))
+    member = F.row_number().over(W.partitionBy("lane").orderBy("source")) - 1
+    return found.select("*", member.alias("member"), F.count("*").over(W.partitionBy("lane")).alias("members"))
+
+
 def mix_sources(
     docs: DataFrame,
     weights: DataFrame | None = None,
@@ -104,13 +129,16 @@ def mix_sources(
         given = weights.select(F.col("source").alias("w_source"), F.col("weight").cast("double").alias("w"))
         least = F.min("w").over(W.partitionBy())
         targets = sizes.join(given, F.col("source").eqNullSafe(F.col("w_source")), "left").select("source", F.coalesce("w", least, F.lit(1.0)).alias("weight"))
-    plan = cycle_schedule(targets, cycle).select(F.col("source").alias("p_source"), "parts", "nth", F.col("slot").alias("in_cycle"))
-    parts = plan.groupBy("p_source").agg(F.first("parts").alias("parts"), F.array_sort(F.collect_list("in_cycle")).alias("slots"))
-    k = F.col("block")
-    return ranked.join(F.broadcast(parts), F.col("source").eqNullSafe(F.col("p_source"))).select(
+    members = lanes(targets)
+    plan = cycle_schedule(members.groupBy(F.col("lane").alias("source")).agg(F.sum("weight").alias("weight")), cycle)
+    plan = plan.groupBy(F.col("source").alias("p_lane")).agg(F.first("parts").alias("parts"), F.first("cycle").alias("cycle"), F.array_sort(F.collect_list("slot")).alias("slots"))
+    members = members.select(F.col("source").alias("m_source"), "lane", "member", "members")
+    placed = ranked.join(F.broadcast(members), F.col("source").eqNullSafe(F.col("m_source"))).join(F.broadcast(plan), F.col("lane") == F.col("p_lane"))
+    k = F.col("block") * F.col("members") + F.col("member")
+    return placed.select(
         "doc_id",
         "source",
         "block",
-        (F.floor(k / F.col("parts")) * cycle + F.get("slots", (k % F.col("parts")).cast("int"))).alias("slot"),
+        (F.floor(k / F.col("parts")) * F.col("cycle") + F.get("slots", (k % F.col("parts")).cast("int"))).alias("slot"),
         "place",
     )
