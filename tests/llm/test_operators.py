@@ -83,6 +83,29 @@ def test_main_text_leaves_page_furniture_out(spark):
     assert found[4]["text"] == "Only this."
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "Historia tego starego domu jest opowiedziana słowami ludzi, którzy przez długi czas mieszkali tam razem z dziećmi.",
+        "История этого старого дома рассказана словами людей, которые долгое время жили там вместе со своими детьми.",
+        "这座老房子的历史是由长期住在那里的人们用自己的话讲述的，他们和孩子们一起生活了很多年。",
+    ],
+)
+def test_main_text_in_languages_without_stop_words(text):
+    links = "<ul><li><a href='/1'>One of the other stories</a></li></ul>"
+    assert html_text.main_text(f"<body>{links}<div><p>{text}</p><p>{text}</p></div>{links}</body>") == f"{text}\n{text}"
+
+
+def test_main_text_inside_elements_named_like_furniture():
+    body = "The history of the house is told in the words of the people who lived in it for a long time."
+    other = f"<div class='comments'><article class='comment'><p>No: {body}</p></article></div>"
+    for start, end in [("<div class='content has-sidebar'>", "</div>"), ("<div class='page widget'><div id='search'><article>", "</article></div></div>"), ("<form id='f'><h1>", "</h1></form>")]:
+        assert html_text.main_text(f"<body>{start}<p>{body}</p>{other}{end}</body>") == body
+    teasers = f"<div class='related'><article><p>No: {body}</p></article></div>"
+    assert html_text.main_text(f"<body><h1>Title</h1><p>{body}</p>{teasers}{other}</body>") == f"Title\n{body}"
+    assert html_text.main_text(f"<body><div class='cookie-notice'><p>{body}</p></div></body>") == ""
+
+
 def test_mixing_stays_within_one_block_of_the_targets(spark):
     weights = spark.createDataFrame([("a", 5.0), ("b", 2.0), ("c", 1.3), (None, 0.4)], "source string, weight double")
     plan = mixing.cycle_schedule(weights, 100).orderBy("slot").collect()

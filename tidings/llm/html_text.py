@@ -4,7 +4,8 @@ The first pass classifies each block by its length, its share of stop words and
 linked text. Short blocks stay undecided; in the second pass they take over the label of the
 nearest decided blocks. Elements that never hold the article (menus, headers and footers of the
 page, sidebars, notices, adverts, forms, scripts, reader comments) are left out by what they are
-or how they are named.
+or how they are named, unless the article turns out to lie inside them. Where most long blocks hold
+few stop words the page is in a language without a list here, and length and links decide alone.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ STOP_WORDS = frozenset(
     het een van en dat op te zijn met voor niet aan er om ook""".split()
 )
 #: Elements whose content is never article text.
-SKIPPED = frozenset("nav footer aside form button select textarea script style noscript template iframe svg canvas object head title dialog menu figure audio video".split())
+SKIPPED = frozenset("nav footer aside button select textarea script style noscript template iframe svg canvas object head title dialog menu figure audio video".split())
 #: Elements whose content is raw text up to their end tag.
 RAW = "script|style|noscript|template|iframe|svg|textarea|title"
 #: Elements inside a block; all others start a new one.
@@ -34,7 +35,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Names in class, id or role that mark page furniture.
 FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|side-?bar|footer|masthead|cookies?|consent|gdpr|notices?|popup|modal|"
+    r"(?:^|(?<!\bhas)(?<!\bwith)(?<!\bno)[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|side-?bar|footer|masthead|cookies?|consent|gdpr|notices?|popup|modal|"
     r"newsletter|subscri\w+|social|share|sharing|related|recommend\w*|comments?|disqus|replies|widget|contentinfo|complementary|search)(?:$|[\s_-])",
     re.I,
 )
@@ -47,13 +48,34 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 #: Start tags that end an open paragraph.
 MIN_WORDS, STOP_SHARE, LINK_SHARE = 12, 0.12, 0.4
+#: Letters of scripts without spaces between words (Thai, Lao, Burmese, Khmer, Japanese, Chinese); two count as a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
+
+def is_long(text: str) -> bool:
+    return len(text.split()) >= MIN_WORDS or not text.isascii() and len(UNSPACED.findall(text)) >= 2 * MIN_WORDS
+
+
+def article_holders(found: list[tuple[str, int, bool, tuple]], marks: list[tuple[tuple, bool]]) -> set[int]:
+    """The elements that look like furniture and yet hold the article.
+
+    ``marks`` are the places of headings and article elements. One with long text beside it marks
+    the article; a mere ``article`` element (False) may be a teaser if the page has another mark and text outside.
+    """
+    if not any(path for path, _ in marks):
+        return set()
+    texts = {path for text, linked, _, path in found if linked <= LINK_SHARE * len(text) and is_long(text)}
+    outside = () in texts and any(not path for path, _ in marks)
+    return {element for path, sure in marks if path in texts and (sure or not outside) for element in path}
 
 
 def blocks(page: str) -> list[tuple[str, int, bool]]:
     """``(text, linked characters, inside an article element)`` per text block outside page furniture."""
-    out: list[tuple[str, int, bool]] = []
+    out: list[tuple[str, int, bool, tuple]] = []
     parts: list[str] = []
-    open_: list[tuple[str, bool]] = []  # elements that matter: their tag, and whether they are skipped
+    open_: list[tuple[str, bool, tuple]] = []  # elements that matter: their tag, whether they are skipped, and the path outside
+    path: tuple = ()  # the open elements that look like furniture
+    marks: list[tuple[tuple, bool]] = []
     skipped = article = links = linked = at = 0
 
     def close() -> None:
@@ -61,7 +83,7 @@ def blocks(page: str) -> list[tuple[str, int, bool]]:
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
-                out.append((text, linked, article > 0))
+                out.append((text, linked, article > 0, path))
             parts, linked = [], 0
 
     for m in TOKEN.finditer(page):
@@ -82,28 +104,40 @@ def blocks(page: str) -> list[tuple[str, int, bool]]:
         if tag in VOID or m["attrs"].endswith("/") and tag not in ("p", "div"):
             continue
         if m["end"]:
-            names = [t for t, _ in open_]
+            names = [t for t, _, _ in open_]
             if tag in names:  # also ends what was left open inside it
                 k = len(names) - 1 - names[::-1].index(tag)
-                for t, skip in open_[k:]:
+                if path != open_[k][2]:
+                    close()
+                    path = open_[k][2]
+                for t, skip, _ in open_[k:]:
                     skipped -= skip
                     article -= t in ("article", "main")
                 del open_[k:]
             continue
+        if tag == "h1" and not skipped:
+            marks.append((path, True))
         if tag in ("html", "body", "p") or tag in INLINE and not m["attrs"]:
             continue
         named = " ".join(filter(None, (x for g in NAMES.findall(m["attrs"]) for x in g))) if "=" in m["attrs"] else ""
-        skip = tag in SKIPPED or tag == "header" and not article or bool(named and FURNITURE.search(named)) or bool(m["attrs"] and HIDDEN.search(m["attrs"]))
-        skip = skip and not (tag in ("article", "main"))
-        if skip and tag in INLINE:
+        furniture = tag == "form" or bool(named and FURNITURE.search(named))
+        skip = tag in SKIPPED or tag == "header" and not article or bool(m["attrs"] and HIDDEN.search(m["attrs"]))
+        if tag in ("article", "main"):
+            if not skipped and not furniture:
+                marks.append((path, tag == "main"))
+            skip = furniture = False
+        if (skip or furniture) and tag in INLINE:
             close()
-        open_.append((tag, skip))
+        open_.append((tag, skip, path))
         skipped += skip
+        if furniture and not skipped:
+            path += (m.start(),)
         article += tag in ("article", "main")
     if at < len(page) and not skipped:
         parts.append(page[at:])
     close()
-    return out
+    holders = article_holders(out, marks)
+    return [(text, linked, inside) for text, linked, inside, path in out if holders.issuperset(path)]
 
 
 def label(text: str, linked: int) -> bool | None:
@@ -122,6 +156,10 @@ def main_text(page: str | None) -> str:
     if any(inside for _, _, inside in found):
         found = [b for b in found if b[2]]
     labels = [label(text, linked) for text, linked, _ in found]
+    long = [i for i, (text, _, _) in enumerate(found) if labels[i] or labels[i] is None and is_long(text)]
+    if 2 * sum(labels[i] is True for i in long) < len(long):  # a language without stop words here
+        for i in long:
+            labels[i] = True
     decided = [i for i, x in enumerate(labels) if x is not None]
     keep, k = [], 0
     for i, (text, _, inside) in enumerate(found):
@@ -130,7 +168,7 @@ def main_text(page: str | None) -> str:
                 k += 1
             near = decided[max(0, k - 1) : k + 1]
             least = min((abs(j - i) for j in near), default=0)
-            good = any(labels[j] for j in near if abs(j - i) == least) if near else inside or len(text.split()) >= MIN_WORDS
+            good = any(labels[j] for j in near if abs(j - i) == least) if near else inside or is_long(text)
         else:
             good = labels[i]
         if good:
