@@ -15,6 +15,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window as W
 
 from tidings.llm import mixing, ngram_join, packing, secrets, toxicity
 from tidings.llm.common import prepare, stored
@@ -30,11 +31,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str, threshold: float
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document, that with the smallest id, of each class of near copies."""
+    """One document, that with the smallest id, of each class of near copies.
+
+    Different texts under one id are different documents. Rows with the same id and text are one
+    document, for which the row whose other columns come first as JSON stands.
+    """
     prepare(spark)
-    kept = ngram_join.similarity_classes(docs).where("doc_id = class_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    named = docs.where("doc_id is not null").join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id is null"))
+    key = F.xxhash64("doc_id", F.col("text").cast("string"))
+    named = docs.where("doc_id is not null")
+    keyed = named.select(key.alias("row_key"), "doc_id", "text")
+    classes = ngram_join.similarity_classes(keyed, id_col="row_key").select(F.col("doc_id").alias("class_key"), "class_id")
+    ids = keyed.select("row_key", "doc_id").distinct()
+    first = classes.join(ids, F.col("class_key") == F.col("row_key")).groupBy("class_id").agg(F.min(F.struct("doc_id", "row_key")).alias("first"))
+    others = F.to_json(F.struct("doc_id", *(c for c in docs.columns if c not in ("doc_id", "text"))))
+    rows = named.select(F.struct("*").alias("doc"), key.alias("key"), others.alias("others")).join(first.select("first.row_key"), F.col("key") == F.col("row_key"), "left_semi")
+    kept = rows.withColumn("nth", F.row_number().over(W.partitionBy("key").orderBy("others"))).where("nth = 1").select("doc.*")
+    return kept.unionByName(docs.where("doc_id is null"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
