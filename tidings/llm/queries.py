@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm import hamming, html_text, lattice, mixing, ngram_join, packing, secrets, toxicity, vector_links, warc
-from tidings.llm.common import fold, prepare
+from tidings.llm import hamming, html_text, lattice, mixing, ngram_join, packing, prefix_trie, secrets, token_archive, toxicity, vector_links, warc, whitening
+from tidings.llm.common import fold, prepare, stored
+from tidings.session import fresh_dir
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -77,3 +78,31 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest sign codes of every twentieth embedding among all of them."""
     codes = _table(spark, root, "embeddings").select("vec_id", hamming.sign_code(F.col("embedding")).alias("code"))
     return hamming.nearest_codes(codes, codes.where("vec_id % 20 = 0"))
+
+
+def branched_conversations(spark: SparkSession, root: str, block: int = 100, most_shared: int = 5) -> DataFrame:
+    """Prefix nodes of conversations that start with the first turns of their block's first conversation.
+
+    Conversation ``c`` takes between none and ``most_shared`` turns, by the checksum of its id, from the first id of its block of ids.
+    """
+    own = stored(prefix_trie.turn_sequences(_table(spark, root, "conversations")), "turn-sequences")
+    heads = own.where(F.col("conv_id") % block == 0).select(F.col("conv_id").alias("base"), F.slice("turns", 1, most_shared).alias("head"))
+    taken = fold(F.col("conv_id"), most_shared + 1).cast("int")
+    head = F.slice(F.coalesce("head", F.slice("turns", 1, 0)), F.lit(1), taken)
+    joined = own.join(heads, F.col("conv_id") - F.col("conv_id") % block == F.col("base"), "left")
+    branched = joined.select("conv_id", F.concat(head, F.slice("turns", taken + 1, F.size("turns"))).alias("turns"))
+    return prefix_trie.prefix_nodes(branched).drop("turn_id")
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 16 strongest whitened components of every embedding, one row for each."""
+    done = whitening.whiten(_table(spark, root, "embeddings"))
+    parts = done.select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "part"))
+    return parts.select("vec_id", (F.col("at") + 1).alias("component"), "n", F.col("deviation").cast("long").alias("deviation"), "part.whitened", "part.explained", "identity_error")
+
+
+def archived_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token ids of every document, each followed by id 0, written to a compact archive and read back."""
+    folder = fresh_dir(spark, "token-archive")
+    token_archive.write_tokens(_table(spark, root, "documents"), folder, f"{_tokenizers(tokenizer_dir)}/byte_bpe_50k", end_id=0)
+    return token_archive.read_tokens(spark, folder, keep_ids=False)
