@@ -5,6 +5,8 @@ import math
 
 from fixtures import outlets_df, ts
 from tidings import schemas
+import pytest
+
 from tidings.operators.topics import headline_topics
 from tidings.plans import entity_reports as er
 
@@ -46,3 +48,10 @@ def test_topics_separate_two_subjects(spark):
     assert len(out) == 202 and out[999]["topic"] is None and out[1000]["terms"] is None
     sides = [{out[i]["topic"] for i in range(s, 200, 2)} for s in (0, 1)]
     assert len(sides[0]) == len(sides[1]) == 1 and sides[0] != sides[1]
+
+
+@pytest.mark.parametrize("n", [0, 1, 30])
+def test_topics_of_few_headlines(spark, n):
+    rows = [(i, f"kop over stad {i}") for i in range(n)]
+    out = headline_topics(spark.createDataFrame(rows, "id long, headline string"), topics=2).collect()
+    assert sorted(r["id"] for r in out) == list(range(n))

@@ -118,19 +118,14 @@ def test_incremental_ingest_selects_what_the_reference_selects(spark, sf001):
     assert have == want
 
 
-def test_cursor_summaries_compact_and_stay_exact(spark, workdir):
-    from tidings.operators.cursors import latest_per_account
+def test_cursors_follow_appended_batches(spark, workdir):
+    from tidings.operators.cursors import account_cursors
 
     table = _seeded(spark, workdir)
-    table.COMPACT_AFTER = 2
-    for k in range(5):
-        row = stored_df(spark).where("id = 10").withColumn("id", F.lit(500 + k).cast("bigint"))
-        row = row.withColumn("date", F.lit(ts(f"2021-03-0{2 + k} 10:00:00"))).withColumn("account", F.lit(["ochtend", "stad"][k % 2]))
-        ingest.append_batch(table, row)
-        got = {r["account"]: r["date"] for r in table.marks().collect()}
-        want = {r["account"]: r["date"] for r in latest_per_account(table.read()).collect()}
-        assert got == want
-    assert any(name.startswith("_marks_compact-") for name in os.listdir(f"{workdir}/table"))
+    row = stored_df(spark).where("id = 10").withColumns({"id": F.lit(500).cast("bigint"), "date": F.lit(ts("2021-03-05 10:00:00"))})
+    ingest.append_batch(table, row)
+    got = {r["account"]: r["date"] for r in account_cursors(table.read(), outlets_df(spark)).collect()}
+    assert got["ochtend"] == ts("2021-03-05 10:00:00").replace(tzinfo=None)
 
 
 def test_backfill_appends_passed_over_posts_once(spark, workdir):

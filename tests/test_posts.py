@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from fixtures import ts
 from tidings import schemas
 from tidings.sources import posts
@@ -83,3 +85,9 @@ def test_wide_counters_keep_large_values(spark):
     line = _with(likeCount=3_000_000_000)
     rows = posts.classify_lines(_feed(spark, [line]), wide_counters=True).collect()
     assert rows[0]["reason"] is None and rows[0]["like_count"] == 3_000_000_000
+
+
+@pytest.mark.parametrize("likes", ["many", 1.5, 10**20, True])
+def test_wide_counters_are_integers_all_the_same(spark, likes):
+    rows = posts.classify_lines(_feed(spark, [_with(likeCount=likes)]), wide_counters=True).collect()
+    assert rows[0]["reason"] == "bad_counter"

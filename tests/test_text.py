@@ -91,12 +91,11 @@ def test_annotation_rules(spark):
     assert got[3] == [] and got[4] == []
 
 
-def test_model_backend_matches_dictionary_backend(spark):
-    gaz = spark.createDataFrame(GAZETTEER, "surface string, label string, lemma string")
-    df = spark.createDataFrame([(i, h) for i, (_, h) in enumerate(CLEANING)], "id long, headline string")
-    a = {r["id"]: r["entities"] for r in entities.annotate_with_gazetteer(df, gaz).collect()}
-    b = {r["id"]: r["entities"] for r in entities.annotate_with_model(df, entities.gazetteer_model(spark, gaz)).collect()}
-    assert a == b
+def test_model_backend_annotates_every_row(spark):
+    df = spark.createDataFrame([(1, "Ann in Gent"), (2, None), (3, "")], "id long, headline string")
+    load = lambda: lambda text: [("PERSON", w.lower()) for w in text.split() if w.istitle()]
+    found = {r["id"]: [tuple(e) for e in r["entities"]] for r in entities.annotate_with_model(df, load).collect()}
+    assert found == {1: [("PERSON", "ann"), ("PERSON", "gent")], 2: [], 3: []}
 
 
 @pytest.mark.parametrize(

@@ -83,9 +83,12 @@ def annotate_entities(spark: SparkSession, root: str) -> DataFrame:
 
 
 def annotate_entities_model(spark: SparkSession, root: str) -> DataFrame:
-    """The model backend over stored headlines, with a dictionary stand-in for the model."""
+    """Entities of every stored headline; the dictionary stands in where no statistical model is installed.
+
+    With a model at hand, ``entities.annotate_with_model`` takes its place.
+    """
     h, gaz = _tables(spark, root, "headlines", "gazetteer")
-    return ent.annotate_with_model(h.select("id", "headline"), ent.gazetteer_model(spark, gaz))
+    return ent.annotate_with_gazetteer(h.select("id", "headline"), gaz)
 
 
 def reannotate_headlines(spark: SparkSession, root: str) -> DataFrame:

@@ -51,7 +51,6 @@ def new_posts(
     outlets: DataFrame,
     sequential_files: bool = False,
     backfill_new: bool = True,
-    marks: DataFrame | None = None,
 ) -> DataFrame:
     """One row per post id that a cycle appends, at its earliest landing.
 
@@ -59,7 +58,7 @@ def new_posts(
     order, so a later file is compared with the cursor an earlier file has already moved; a
     stream uses it to get the same rows however its files are grouped into micro-batches.
     """
-    cursors = account_cursors(stored, outlets, backfill_new, marks)
+    cursors = account_cursors(stored, outlets, backfill_new)
     # Cursors only move forward, so a post older than the stored one is out in either mode.
     since = posts_since_cursor(posts, cursors)
     known = _stored_ids_in_range(stored, since)
@@ -68,9 +67,9 @@ def new_posts(
     return drop_stored_posts(since, known)
 
 
-def missed_posts(posts: DataFrame, stored: DataFrame, outlets: DataFrame, marks: DataFrame | None = None) -> DataFrame:
+def missed_posts(posts: DataFrame, stored: DataFrame, outlets: DataFrame) -> DataFrame:
     """One row per landed post that is older than its account's cursor and was never stored."""
-    older = posts_before_cursor(posts, account_cursors(stored, outlets, marks=marks))
+    older = posts_before_cursor(posts, account_cursors(stored, outlets))
     return drop_stored_posts(older, _stored_ids_in_range(stored, older))
 
 
@@ -80,7 +79,7 @@ def backfill(table: FactTable, posts: DataFrame, outlets: DataFrame, gazetteer:
     Older posts never move a cursor, so this doesn't affect later cycles; a second run over the
     same posts finds them stored and appends nothing.
     """
-    fresh = missed_posts(posts, table.read(), outlets, table.marks()).persist()
+    fresh = missed_posts(posts, table.read(), outlets).persist()
     _, published, path = append_batch(table, clean_posts(fresh, gazetteer, unique_ids=True))
     fresh.unpersist()
     return table.read_staged(path) if published else table.spark.createDataFrame([], table.schema)
@@ -93,10 +92,9 @@ def ingest_batch(
     gazetteer: DataFrame,
     sequential_files: bool = False,
     backfill_new: bool = True,
-    marks: DataFrame | None = None,
 ) -> DataFrame:
     """The 18-column rows a cycle appends (not yet written)."""
-    fresh = new_posts(posts, stored, outlets, sequential_files, backfill_new, marks)
+    fresh = new_posts(posts, stored, outlets, sequential_files, backfill_new)
     return clean_posts(fresh, gazetteer, unique_ids=True)
 
 
@@ -166,10 +164,9 @@ def run_cycle(
     try:
         posts = classified.where(F.col("reason").isNull()).drop("reason")
         stored = table.read()
-        marks = table.marks()
-        cursors = account_cursors(stored, outlets, backfill_new, marks)
+        cursors = account_cursors(stored, outlets, backfill_new)
         # The new posts feed both the text cleaning and the entity search; keep them for the cycle.
-        fresh = new_posts(posts, stored, outlets, sequential_files, backfill_new, marks).persist()
+        fresh = new_posts(posts, stored, outlets, sequential_files, backfill_new).persist()
         batch = clean_posts(fresh, gazetteer, unique_ids=True)
         # Rejects go first: once the batch is published, a replay stops before it gets here.
         rej_path = None

@@ -17,6 +17,10 @@ classified AS (
       WHEN json_type(value, '$.date') IS NULL OR json_type(value, '$.date') = 'NULL' THEN 'missing_date'
       WHEN ts IS NULL THEN 'bad_date'
       WHEN json_type(value, '$.url') IS DISTINCT FROM 'VARCHAR' THEN 'missing_url'
+      WHEN (json_type(value, '$.replyCount') NOT IN ('NULL', 'BIGINT', 'UBIGINT') OR (json_type(value, '$.replyCount') <> 'NULL' AND TRY_CAST(json_extract(value, '$.replyCount') AS BIGINT) IS NULL))
+        OR (json_type(value, '$.retweetCount') NOT IN ('NULL', 'BIGINT', 'UBIGINT') OR (json_type(value, '$.retweetCount') <> 'NULL' AND TRY_CAST(json_extract(value, '$.retweetCount') AS BIGINT) IS NULL))
+        OR (json_type(value, '$.likeCount') NOT IN ('NULL', 'BIGINT', 'UBIGINT') OR (json_type(value, '$.likeCount') <> 'NULL' AND TRY_CAST(json_extract(value, '$.likeCount') AS BIGINT) IS NULL))
+        OR (json_type(value, '$.quoteCount') NOT IN ('NULL', 'BIGINT', 'UBIGINT') OR (json_type(value, '$.quoteCount') <> 'NULL' AND TRY_CAST(json_extract(value, '$.quoteCount') AS BIGINT) IS NULL)) THEN 'bad_counter'
     END AS reason
   FROM typed),
 posts AS (

@@ -98,5 +98,3 @@ POSTS = T.StructType(
 )
 POST_COLUMNS = POSTS.fieldNames()
 POST_COUNTERS = ["reply_count", "retweet_count", "like_count", "quote_count"]
-
-CURSORS = T.StructType([T.StructField("account", T.StringType()), T.StructField("date", T.TimestampType())])

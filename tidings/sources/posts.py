@@ -50,7 +50,10 @@ def _is_integral(field: Column) -> Column:
     return _json_type(field).isin(*_INTEGRAL)
 
 
-def _counter_ok(field: Column) -> Column:
+def _counter_ok(field: Column, wide: bool) -> Column:
+    """Missing, null or an integer, of 32 bits unless ``wide``."""
+    if wide:
+        return _absent(field) | _is_integral(field)
     as_long = F.call_function("try_variant_get", field, F.lit("$"), F.lit("bigint"))
     return _absent(field) | (_is_integral(field) & as_long.between(_INT_MIN, _INT_MAX))
 
@@ -73,8 +76,8 @@ def classify_lines(feed: DataFrame, wide_counters: bool = False) -> DataFrame:
     Output columns: the four feed columns, ``reason`` and the typed post fields of
     ``schemas.POSTS``. Parsed fields of a rejected row are not meaningful.
 
-    ``wide_counters`` reads integer counters as 64-bit and does not reject out-of-range ones,
-    for checking a batch against the table's 32-bit columns before writing it.
+    ``wide_counters`` accepts any 64-bit integer as a counter, for checking a batch against the
+    table's 32-bit columns before writing it. Other counters are rejected all the same.
     """
     # Of a repeated key the last value counts, as in most JSON readers.
     feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -91,7 +94,7 @@ def classify_lines(feed: DataFrame, wide_counters: bool = False) -> DataFrame:
     date_ts = F.when(date_text.rlike(ISO_DATETIME), F.try_to_timestamp(full_text))
     counters_ok = None
     for name, _ in JSON_COUNTERS:
-        ok = _counter_ok(_field(name))
+        ok = _counter_ok(_field(name), wide_counters)
         counters_ok = ok if counters_ok is None else counters_ok & ok
     url_is_text = _json_type(vurl) == F.lit("STRING")
     reason = (
@@ -101,9 +104,8 @@ def classify_lines(feed: DataFrame, wide_counters: bool = False) -> DataFrame:
         .when(_absent(vdate), F.lit("missing_date"))
         .when((_json_type(vdate) != F.lit("STRING")) | date_ts.isNull(), F.lit("bad_date"))
         .when(_absent(vurl) | ~url_is_text, F.lit("missing_url"))
+        .when(~counters_ok, F.lit("bad_counter"))
     )
-    if not wide_counters:
-        reason = reason.when(~counters_ok, F.lit("bad_counter"))
     media = _field("media")
     return parsed.select(
         "file_path", "line_no", "account", "landed_at",
