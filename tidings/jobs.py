@@ -19,6 +19,8 @@ from tidings.operators import cursors as cur
 from tidings.operators import entities as ent
 from tidings.operators import quality
 from tidings.operators.cleaning import clean_posts as _clean_posts
+from tidings.operators import breadth, bursts, history, revisions, search, spelling
+from tidings.operators.similarity import daily_front_page as _daily_front_page
 from tidings.operators.similarity import outlet_scoops as _outlet_scoops
 from tidings.operators.similarity import similar_pairs, stories
 from tidings.operators.topics import headline_topics as _headline_topics
@@ -397,6 +399,76 @@ def outlet_scoops(spark: SparkSession, root: str) -> DataFrame:
     return _outlet_scoops(h, stories(h, threshold=0.7, max_day_gap=1))
 
 
+# --------------------------------------------------------------------------------------------
+# Both pollers' headlines together
+
+
+def _merged(spark: SparkSession, root: str) -> DataFrame:
+    return tb.merged_headlines(*_tables(spark, root, "headlines", "archive_headlines"))
+
+
+def merge_archive(spark: SparkSession, root: str) -> DataFrame:
+    """The fact table with a second poller's archive merged into it."""
+    h, archive = _tables(spark, root, "headlines", "archive_headlines")
+    return tb.merge_archive(h, archive, fresh_dir(spark, "merged"))
+
+
+def daily_front_page(spark: SparkSession, root: str) -> DataFrame:
+    """Every day's ten stories that most accounts carry."""
+    h = _merged(spark, root)
+    return _daily_front_page(h, stories(h, threshold=0.7, max_day_gap=1))
+
+
+def entity_bursts(spark: SparkSession, root: str) -> DataFrame:
+    return bursts.entity_bursts(_merged(spark, root))
+
+
+def fuzzy_entities(spark: SparkSession, root: str) -> DataFrame:
+    (gaz,) = _tables(spark, root, "gazetteer")
+    return spelling.misspelt_names(_merged(spark, root), gaz)
+
+
+def headline_revisions(spark: SparkSession, root: str) -> DataFrame:
+    return revisions.headline_revisions(_merged(spark, root))
+
+
+# --------------------------------------------------------------------------------------------
+# Values as of a point in time, takedowns, search, breadth
+
+
+def engagement_at_age(spark: SparkSession, root: str) -> DataFrame:
+    """Likes of every stored post one, six and 24 hours after its publication."""
+    return history.engagement_at_age(*_tables(spark, root, "headlines", "counter_readings"))
+
+
+def headlines_by_outlet_version(spark: SparkSession, root: str) -> DataFrame:
+    return history.headlines_by_outlet_version(*_tables(spark, root, "headlines", "outlet_history"))
+
+
+def apply_takedowns(spark: SparkSession, root: str) -> DataFrame:
+    """Stored headlines after posts deleted at the source have left them and the landing zone."""
+    h, feed, notices = _tables(spark, root, "headlines", "feed_lines", "takedowns")
+    base = fresh_dir(spark, "takedowns")
+    kept, _ = tb.apply_takedowns(h, feed, notices, f"{base}/headlines", f"{base}/feed_lines")
+    return kept
+
+
+def ranked_headline_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most relevant stored headlines of every saved search."""
+    h, searches = _tables(spark, root, "headlines", "searches")
+    index = fresh_dir(spark, "word-index")
+    search.build_index(h, index)
+    return search.ranked_search(spark, index, searches)
+
+
+def rolling_distinct_entities(spark: SparkSession, root: str, days: int = 28) -> DataFrame:
+    """Distinct lemmas per country over the ``days`` days up to each day."""
+    h, o = _tables(spark, root, "headlines", "outlets")
+    summaries = fresh_dir(spark, "lemma-summaries")
+    breadth.add_summaries(rp.join_outlets(h, o), summaries)
+    return breadth.distinct_in_range(spark.read.schema("country string, lemmas binary, day date").parquet(summaries), days)
+
+
 # --------------------------------------------------------------------------------------------
 # Landing-zone reports
 
@@ -413,6 +485,10 @@ def mention_pagerank(spark: SparkSession, root: str) -> DataFrame:
     return fr.mention_pagerank(_posts(spark, root))
 
 
+def mention_core(spark: SparkSession, root: str) -> DataFrame:
+    return fr.mention_core(_posts(spark, root))
+
+
 def repost_share(spark: SparkSession, root: str) -> DataFrame:
     return fr.repost_share(_posts(spark, root))
 

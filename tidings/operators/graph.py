@@ -1,4 +1,4 @@
-"""Iterative graph algorithms on edge DataFrames: connected components and weighted PageRank.
+"""Iterative graph algorithms on edge DataFrames: connected components, cores and weighted PageRank.
 
 Both iterate joins and aggregates until a fixed point. Every few rounds the state is written
 with ``DataFrame.checkpoint`` (reliable, into ``spark.checkpoint.dir``) to cut the growing
@@ -7,7 +7,7 @@ lineage, so a lost executor recomputes at most a few rounds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings.session import checkpoint_root
@@ -43,6 +43,30 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     raise RuntimeError(f"components have not settled after {max_rounds} rounds")
 
 
+def core_numbers(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 1_000) -> DataFrame:
+    """``(node, n_neighbours, core)``: the largest k for which a node keeps k neighbours in a set of such nodes.
+
+    Direction and repeats of edges don't matter, loops are ignored. Every node starts with its number of
+    neighbours and takes, round by round, the largest k that k of its neighbours reach; the values only
+    fall and settle at the core numbers. A round counts neighbours by value, so a hub needs one row
+    per value instead of one per neighbour.
+    """
+    checkpoint_root(edges.sparkSession)
+    one_way = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a != b")
+    und = one_way.unionByName(one_way.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    cores = und.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("n_neighbours")).withColumn("core", F.col("n_neighbours")).checkpoint()
+    reach = Window.partitionBy("node").orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, 0)
+    for _ in range(max_rounds):
+        of_b = cores.select(F.col("node").alias("b"), F.col("core").alias("value"))
+        counts = und.join(of_b, "b").groupBy(F.col("a").alias("node"), "value").agg(F.count(F.lit(1)).alias("n"))
+        reached = counts.select("node", F.least("value", F.sum("n").over(reach)).alias("k")).groupBy("node").agg(F.max("k").alias("k"))
+        new = cores.join(reached, "node").select("node", "n_neighbours", F.least("core", "k").alias("core"), (F.col("k") < F.col("core")).alias("fell")).checkpoint()
+        cores = new.drop("fell")
+        if new.where("fell").isEmpty():
+            return cores
+    raise RuntimeError(f"core numbers have not settled after {max_rounds} rounds")
+
+
 def pagerank(
     edges: DataFrame,
     src: str = "src",

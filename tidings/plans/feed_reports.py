@@ -14,7 +14,7 @@ from tidings.functions.plan import computed_once
 from tidings.functions.text import hashtags, is_repost, mentions
 from tidings.functions.timefn import utc_day
 from tidings.operators.cursors import drop_stored_posts, earliest_landing, latest_landing, tracked_accounts
-from tidings.operators.graph import pagerank
+from tidings.operators.graph import core_numbers, pagerank
 
 
 def hashtag_counts(posts: DataFrame) -> DataFrame:
@@ -41,6 +41,13 @@ def mention_pagerank(posts: DataFrame) -> DataFrame:
     return ranks.select(F.col("node").alias("handle"), "rank")
 
 
+def mention_core(posts: DataFrame) -> DataFrame:
+    """``(handle, n_neighbours, core, in_core)``: how deep each handle lies in the mention graph."""
+    cores = core_numbers(mention_graph(posts), "source", "target")
+    deepest = cores.agg(F.max("core")).first()[0]
+    return cores.select(F.col("node").alias("handle"), "n_neighbours", F.col("core").cast("int").alias("core"), (F.col("core") == F.lit(deepest)).alias("in_core"))
+
+
 def repost_share(posts: DataFrame) -> DataFrame:
     first = earliest_landing(posts.select("id", "account", "text", "landed_at", "file_path", "line_no"))
     return (

@@ -9,6 +9,7 @@ from tidings import schemas
 
 _DECLARED = {
     "headlines": schemas.HEADLINES,
+    "archive_headlines": schemas.HEADLINES,
     "outlets": schemas.OUTLETS,
     "feed_lines": schemas.FEED_LINES,
     "gazetteer": schemas.GAZETTEER,
