@@ -7,7 +7,7 @@ import decimal
 import math
 from collections import Counter
 
-TABLES = ("feed_lines", "headlines", "outlets", "gazetteer")
+TABLES = ("feed_lines", "headlines", "outlets", "gazetteer", "archive_headlines", "counter_readings", "outlet_history", "takedowns")
 
 
 def duckdb_rows(root: str, sql: str, time_zone: str = "UTC") -> tuple[list[str], list[tuple]]:
