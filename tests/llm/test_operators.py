@@ -106,36 +106,39 @@ def test_main_text_inside_elements_named_like_furniture():
     assert html_text.main_text(f"<body><div class='cookie-notice'><p>{body}</p></div></body>") == ""
 
 
-def test_mixing_stays_within_one_block_of_the_targets(spark):
-    weights = spark.createDataFrame([("a", 5.0), ("b", 2.0), ("c", 1.3), (None, 0.4)], "source string, weight double")
-    plan = mixing.cycle_schedule(weights, 100).orderBy("slot").collect()
-    parts = {r["source"]: r["parts"] for r in plan}
-    done = dict.fromkeys(parts, 0)
-    assert [r["slot"] for r in plan] == list(range(100)) and sum(parts.values()) == 100
-    for t, r in enumerate(plan, 1):
-        done[r["source"]] += 1
-        assert all(abs(done[s] - parts[s] * t / 100) < 1 for s in parts)
+@pytest.mark.parametrize("weights, blocks", [([999, 1], 0.5), ([3, 1], 0.5), ([1.009, 1], 0.5), ([5, 2, 1.3, 0.4], 1), ([1] * 7, 1), ([50] + [1] * 50, 1), ([1 / (i + 1) for i in range(40)], 1.25)])
+def test_mixing_keeps_to_the_given_weights(spark, weights, blocks):
+    slots = 50_000
+    share = np.asarray(weights) / sum(weights)
+    rows = spark.createDataFrame([(str(i) if i else None, float(w)) for i, w in enumerate(weights)], "source string, weight double")
+    most = F.ceil(F.col("weight") / sum(weights) * slots).cast("int") + 2
+    tree = mixing.share_tree(rows).join(rows.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
+    runs = tree.repartition(8, "weight", "source").withColumn("k", F.explode(F.sequence(F.lit(0), most)))
+    runs = runs.select(F.coalesce("source", F.lit("0")).cast("int").alias("i"), mixing.block_slot(F.col("steps"), F.col("k")).alias("slot")).where(F.col("slot") < slots).toPandas().sort_values("slot")
+    assert runs.slot.tolist() == list(range(slots))
+    for i, w in enumerate(share):
+        assert np.abs((runs.i == i).cumsum() - w * (runs.slot + 1)).max() <= blocks + 1e-6
 
 
 def test_mixing_keeps_every_row(docs):
-    mixed = mixing.mix_sources(docs, block_rows=2, cycle=10).toPandas()
+    mixed = mixing.mix_sources(docs, block_rows=2).toPandas()
     assert len(mixed) == docs.count()
     assert (mixed.groupby("slot").source.nunique(dropna=False) == 1).all()
     assert not mixed.duplicated(["slot", "place"]).any()
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
-def test_mixing_keeps_every_row_of_more_sources_than_slots(spark):
+def test_mixing_keeps_every_row_of_many_sources(spark):
     prepare(spark)
     few = spark.range(1_500).select("id", F.concat(F.lit("s"), F.col("id") % 750).alias("source"))
     hot = spark.range(1_500, 5_000).select("id", F.lit("hot").alias("source"))
-    mixed = mixing.mix_sources(few.unionByName(hot).withColumnRenamed("id", "doc_id"), block_rows=1, cycle=100).toPandas()
+    mixed = mixing.mix_sources(few.unionByName(hot).withColumnRenamed("id", "doc_id"), block_rows=1).toPandas()
     assert sorted(mixed.doc_id) == list(range(5_000))
     assert not mixed.duplicated("slot").any()
     # Until the small sources run out, the large one is within one block of its target.
     share = 3_500**0.5 / (3_500**0.5 + 750 * 2**0.5)
     first = mixed.sort_values("slot").head(1_000)
-    assert (abs((first.source == "hot").cumsum() - share * (first.slot + 1)) < 1 + 0.01 * first.slot).all()
+    assert (abs((first.source == "hot").cumsum() - share * (first.slot + 1)) < 1.25).all()
     assert first[first.source != "hot"].source.value_counts().between(1, 2).all()
 
 

@@ -1,14 +1,11 @@
 """Mixing sources to target weights with a proportionally fair block schedule.
 
-Each source's documents form blocks. Block k of a source with weight w may run from slot
-floor(k / w) and must run before slot ceil((k + 1) / w); in every slot the released block with
-the earliest deadline runs. So after any number of slots each source is within one block of its
-target. With weights in whole parts of a cycle the schedule repeats, so one cycle is worked out
-and every block finds its slot with arithmetic: no source is ever gathered or walked in order.
-
-Sources of nearly equal weight share a lane of the schedule and take its slots in turn, which keeps
-each of them within one block of its target too. The number of lanes depends on how far the weights
-spread and not on the number of sources, so the cycle stays short for any number of them.
+Each source's documents form blocks. A source with share w of the slots may run its block k from
+slot k / w on and must have run it by slot (k + 1) / w. For two sources, running every block in the middle of
+that window meets all deadlines, and the block's slot is plain arithmetic. More sources are paired
+up in a tree: groups of about equal weight share the slots of their parent in the same way. So no
+schedule is walked or stored, weights are never rounded to a cycle, and the deviation from the targets
+doesn't grow with the number of slots: half a block for two sources, about one block for any number.
 """
 
 from __future__ import annotations
@@ -17,70 +14,53 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
+from tidings.functions.plan import broadcast_if_small
+
 ROWS_PER_BUCKET = 5_000
-#: A cycle has at least this many slots for each source or lane, so that whole parts come close to the weights.
-SLOTS_EACH = 16
-#: Lanes for each factor e between weights (they differ by 2 percent), and the lanes below the heaviest one.
-LANES_PER_E, LANES = 50, 700
+#: Weights become whole numbers with a sum of about 2 ** UNITS; places in the tree have two bits more.
+UNITS = 40
+BITS = UNITS + 2
 
 
-def cycle_schedule(weights: DataFrame, cycle: int) -> DataFrame:
-    """``source, parts, nth, slot, cycle`` of one cycle; ``weights`` is ``source, weight``.
+def share_tree(weights: DataFrame) -> DataFrame:
+    """``source, steps`` from ``source, weight``: the groups a source belongs to, from the smallest to all sources.
 
-    The cycle has ``cycle`` slots, or more if there are many sources. Weights become whole parts
-    of it by largest remainder, at least one part each. The table of sources must be small (it is
-    one row of arrays here).
+    Every step says how many units of its parent group's weight are the group's ``own``, how many there
+    are in ``all``, and whether it is the ``later`` half. Sources stand on a line, heaviest first, each as
+    long as its weight, which is halved again and again until every source stands alone.
     """
-    total = W.partitionBy()
-    n_sources = F.count("*").over(total)
-    sized = weights.select("source", "weight", n_sources.alias("n_sources"), F.greatest(F.lit(cycle).cast("long"), n_sources * SLOTS_EACH).alias("cycle"))
-    share = F.col("weight") / F.sum("weight").over(total) * (F.col("cycle") - F.col("n_sources"))
-    parts = sized.select("source", "n_sources", "cycle", share.alias("share")).select(
-        "source", "n_sources", "cycle", F.floor("share").alias("whole"), (F.col("share") - F.floor("share")).alias("part")
-    )
-    left = F.col("cycle") - F.col("n_sources") - F.sum("whole").over(total)
-    nth = F.row_number().over(W.partitionBy(F.lit(0)).orderBy(F.desc("part"), "source"))
-    parts = parts.select("source", "cycle", (F.lit(1) + F.col("whole") + (nth <= left).cast("long")).alias("parts"))
-    rows = parts.agg(F.array_sort(F.collect_list(F.struct("source", "parts"))).alias("s"), F.max("cycle").alias("cycle"))
-    slots = F.col("cycle")
-
-    def step(state: Column, slot: Column) -> Column:
-        # Of the released blocks the one with the earliest deadline, then the first source.
-        due = F.transform(
-            F.col("s"),
-            lambda s, i: F.when(
-                (F.get(state["done"], i) < s["parts"]) & (F.floor(F.get(state["done"], i) * slots / s["parts"]) <= slot),
-                F.struct(F.ceil((F.get(state["done"], i) + 1) * slots / s["parts"]).alias("deadline"), i.cast("int").alias("i")),
-            ),
-        )
-        pick = F.array_min(F.filter(due, lambda d: d.isNotNull()))["i"]
-        return F.struct(
-            F.transform(state["done"], lambda n, i: n + (i == pick).cast("long")).alias("done"),
-            F.concat(state["picks"], F.array(pick)).alias("picks"),
-        )
-
-    start = F.struct(F.transform("s", lambda s: F.lit(0).cast("long")).alias("done"), F.array().cast("array<int>").alias("picks"))
-    picks = F.aggregate(F.sequence(F.lit(0).cast("long"), slots - 1), start, step, lambda state: state["picks"])
-    runs = rows.where(F.size("s") > 0).select("s", "cycle", F.posexplode(picks).alias("slot", "i"))
-    return runs.select(
-        F.get("s", "i")["source"].alias("source"),
-        F.get("s", "i")["parts"].alias("parts"),
-        (F.row_number().over(W.partitionBy("i").orderBy("slot")) - 1).alias("nth"),
-        F.col("slot").cast("long").alias("slot"),
-        "cycle",
+    total = weights.agg(F.sum("weight")).first()[0]
+    size = F.greatest(F.lit(1), F.floor(F.col("weight") / F.lit(total) * F.lit(float(1 << UNITS)))).cast("long")
+    sized = weights.select("source", size.alias("size")).withColumn("log", F.floor(F.log2("size")).cast("int"))
+    # The line is summed up in stretches, so that no task handles all sources.
+    stretch = [F.desc("log"), F.col("part")]
+    sized = sized.withColumn("part", F.pmod(F.xxhash64("source"), F.lit(64)))
+    stretches = sized.groupBy("log", "part").agg(F.sum("size").alias("n"))
+    stretches = stretches.select(F.col("log").alias("s_log"), F.col("part").alias("s_part"), (F.sum("n").over(W.orderBy(*stretch)) - F.col("n")).alias("before"))
+    inside = F.sum("size").over(W.partitionBy("log", "part").orderBy("source", "size").rowsBetween(W.unboundedPreceding, 0))
+    placed = sized.withColumn("end", inside).join(F.broadcast(stretches), (F.col("log") == F.col("s_log")) & (F.col("part") == F.col("s_part")))
+    placed = placed.select("source", "size", (2 * (F.col("before") + F.col("end")) - F.col("size")).alias("middle"), (BITS - F.col("log")).alias("depth"))
+    groups = placed.select("source", "size", "middle", "depth", F.explode(F.sequence(F.lit(0), "depth")).alias("level"))
+    groups = groups.withColumn("group", F.call_function("shiftright", F.col("middle"), F.lit(BITS) - F.col("level")))
+    totals = groups.groupBy(F.col("level").alias("t_level"), F.col("group").alias("t_group")).agg(F.sum("size").alias("n"))
+    known = groups.join(broadcast_if_small(totals), (F.col("level") == F.col("t_level")) & (F.col("group") == F.col("t_group")))
+    path = known.groupBy("source").agg(F.array_sort(F.collect_list(F.struct("level", "group", "n"))).alias("path"))
+    up = F.transform(
+        F.sequence(F.size("path") - 1, F.lit(1), F.lit(-1)),
+        lambda i: F.struct(F.get("path", i)["n"].alias("own"), F.get("path", i - 1)["n"].alias("all"), (F.get("path", i)["group"] % 2 == 1).alias("later")),
     )
+    return path.select("source", F.filter(up, lambda s: s["own"] < s["all"]).alias("steps"))
 
 
-def lanes(weights: DataFrame) -> DataFrame:
-    """``source, weight, lane, member, members``: sources whose weights differ by about 2 percent at most share a lane.
+def block_slot(steps: Column, block: Column) -> Column:
+    """The slot of a source's ``block``: its place in each larger group in turn, in exact arithmetic."""
 
-    Those below a millionth of the largest weight share the last lane.
-    """
-    level = F.round(F.log("weight") * LANES_PER_E)
-    level = F.greatest(level, F.max(level).over(W.partitionBy()) - LANES, F.lit(-1e9)).cast("long")
-    found = weights.select("source", "weight", level.alias("lane"))
-    member = F.row_number().over(W.partitionBy("lane").orderBy("source")) - 1
-    return found.select("*", member.alias("member"), F.count("*").over(W.partitionBy("lane")).alias("members"))
+    def step(k: Column, s: Column) -> Column:
+        middle, own = (2 * k + 1).cast("decimal(20,0)") * s["all"].cast("decimal(14,0)"), (2 * s["own"]).cast("decimal(15,0)")
+        # The halves take complementary slots: one rounds up, the other down.
+        return F.when(s["later"], F.call_function("div", middle, own)).otherwise(F.call_function("div", middle + own - 1, own) - 1)
+
+    return F.aggregate(steps, block.cast("long"), step)
 
 
 def mix_sources(
@@ -88,7 +68,6 @@ def mix_sources(
     weights: DataFrame | None = None,
     smoothing: float = 0.5,
     block_rows: int = 16,
-    cycle: int = 1000,
     id_col: str = "doc_id",
     source_col: str = "source",
 ) -> DataFrame:
@@ -96,7 +75,7 @@ def mix_sources(
 
     ``weights`` (``source, weight``, weights above 0) names the targets; by default a source's
     weight is its number of rows to the power of ``smoothing``, which lifts small sources. Until
-    the first source runs out, every prefix of the slots is within one block of the targets;
+    the first source runs out, every prefix of the slots is within about one block of the targets;
     then that source's slots stay empty and the others go on in proportion. No row is dropped or repeated. Inside a
     source the order is that of a hash of the id. Null sources form a source of their own, as do
     sources missing from ``weights`` (they get its smallest weight); repeated and null ids keep
@@ -110,7 +89,7 @@ def mix_sources(
     pieces = F.greatest(F.lit(1), F.ceil(F.col("n") / ROWS_PER_BUCKET)).cast("long")
     sizes = sizes.withColumn("pieces", pieces)
     width = F.shiftright(F.col("h"), 32) + F.lit(1 << 31)
-    keyed = rows.join(F.broadcast(sizes.select(F.col("source").alias("s_source"), "pieces")), F.col("source").eqNullSafe(F.col("s_source"))).select(
+    keyed = rows.join(broadcast_if_small(sizes.select(F.col("source").alias("s_source"), "pieces")), F.col("source").eqNullSafe(F.col("s_source"))).select(
         "doc_id", "source", "h", F.floor(width * F.col("pieces") / F.lit(float(1 << 32))).alias("piece")
     )
     starts = keyed.groupBy("source", "piece").agg(F.count("*").alias("n"))
@@ -126,19 +105,9 @@ def mix_sources(
     if weights is None:
         targets = sizes.select("source", F.pow(F.col("n"), F.lit(smoothing)).alias("weight"))
     else:
-        given = weights.select(F.col("source").alias("w_source"), F.col("weight").cast("double").alias("w"))
-        least = F.min("w").over(W.partitionBy())
-        targets = sizes.join(given, F.col("source").eqNullSafe(F.col("w_source")), "left").select("source", F.coalesce("w", least, F.lit(1.0)).alias("weight"))
-    members = lanes(targets)
-    plan = cycle_schedule(members.groupBy(F.col("lane").alias("source")).agg(F.sum("weight").alias("weight")), cycle)
-    plan = plan.groupBy(F.col("source").alias("p_lane")).agg(F.first("parts").alias("parts"), F.first("cycle").alias("cycle"), F.array_sort(F.collect_list("slot")).alias("slots"))
-    members = members.select(F.col("source").alias("m_source"), "lane", "member", "members")
-    placed = ranked.join(F.broadcast(members), F.col("source").eqNullSafe(F.col("m_source"))).join(F.broadcast(plan), F.col("lane") == F.col("p_lane"))
-    k = F.col("block") * F.col("members") + F.col("member")
-    return placed.select(
-        "doc_id",
-        "source",
-        "block",
-        (F.floor(k / F.col("parts")) * F.col("cycle") + F.get("slots", (k % F.col("parts")).cast("int"))).alias("slot"),
-        "place",
-    )
+        given = weights.groupBy(F.col("source").alias("w_source")).agg(F.max("weight").cast("double").alias("w"))
+        least = given.agg(F.min("w")).first()[0]
+        targets = sizes.join(given, F.col("source").eqNullSafe(F.col("w_source")), "left").select("source", F.coalesce("w", F.lit(least), F.lit(1.0)).alias("weight"))
+    tree = broadcast_if_small(share_tree(targets).withColumnRenamed("source", "t_source"))
+    placed = ranked.join(tree, F.col("source").eqNullSafe(F.col("t_source")))
+    return placed.select("doc_id", "source", "block", block_slot(F.col("steps"), F.col("block")).alias("slot"), "place")
