@@ -106,6 +106,35 @@ def test_main_text_inside_elements_named_like_furniture():
     assert html_text.main_text(f"<body><div class='cookie-notice'><p>{body}</p></div></body>") == ""
 
 
+def test_main_text_keeps_captions_and_linked_paragraphs_of_the_article():
+    body = "The history of the house is told in the words of the people who lived in it for a long time."
+    menu = "<ul><li><a href='/1'>One of the other stories</a></li></ul>"
+    page = f"<article><p>{body}</p><figure><img src=x><figcaption>The house.</figcaption></figure><p><a href=x>{body}</a></p></article>{menu}"
+    assert html_text.main_text(page) == f"{body}\nThe house.\n{body}"
+    assert html_text.main_text(f"<section title='the hidden house' data-x='class=ads'><p>{body}</p></section>") == body
+    for attribute in ("hidden", "aria-hidden=TRUE", "style='color: red; display : none'"):
+        assert html_text.main_text(f"<section {attribute}><p>{body}</p></section>") == ""
+
+
+@pytest.mark.parametrize("part", ["<a ", '<a "', '<a ">', "<a<", "<div class=ads>", "<!--", "<script>", "<a '\"", "</div><div>", "&#", "<a x='"])
+def test_broken_pages_take_linear_time(part):
+    import time
+
+    start = time.perf_counter()
+    html_text.main_text(part * (1_000_000 // len(part)))
+    html_text.main_text(part * (1_000_000 // len(part)) + ">")
+    assert time.perf_counter() - start < 10
+
+
+def test_pages_in_tables_with_odd_rows(spark):
+    body = "The history of the house is told in the words of the people who lived in it for a long time."
+    rows = [(1, "u", f"<p>{body}</p>" * 20_000, "x", "x"), (2, None, f"<p>{body}", "x", "x"), (2, None, f"<p>{body}", "x", "x")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string, n_chars string")
+    found = html_text.extract_main_text(pages)
+    assert sorted((r["page_id"], r["n_chars"]) for r in found.collect()) == [(1, 20_000 * (len(body) + 1) - 1), (2, len(body)), (2, len(body))]
+    assert html_text.extract_main_text(pages.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("weights, blocks", [([999, 1], 0.5), ([3, 1], 0.5), ([1.009, 1], 0.5), ([5, 2, 1.3, 0.4], 1), ([1] * 7, 1), ([50] + [1] * 50, 1), ([1 / (i + 1) for i in range(40)], 1.25)])
 def test_mixing_keeps_to_the_given_weights(spark, weights, blocks):
     slots = 50_000
