@@ -220,6 +220,18 @@ def test_toxicity_learns_from_examples(spark):
     assert {r["score"] for r in toxicity.score_toxicity(docs, toxicity.learn(docs, labels.limit(0))).collect()} == {0.0}
 
 
+def test_toxicity_reads_whole_words():
+    assert toxicity.terms('"Idiots, and') == toxicity.terms("idiots (AND)") and toxicity.terms("an ox!")["ox"] == 1
+    assert toxicity.terms("这座老房子")["老房"] == 1
+    assert not toxicity.terms(None) and toxicity.terms("ab " * 500_000)["ab"] == 500_000
+
+
+def test_document_frequencies_cover_all_rows(spark):
+    docs = spark.createDataFrame([(1, "one, two two"), (1, "one, two two"), (None, "(Two)"), (3, None), (4, "x" * 200 + " one")], "doc_id long, text string")
+    assert toxicity.document_frequencies(docs.repartition(3), ["one", "two", "none"]) == (5, {"one": 3, "two": 3})
+    assert toxicity.document_frequencies(docs.limit(0), ["one"]) == (0, {})
+
+
 def test_nearest_examples_are_exact():
     draw = np.random.default_rng(1)
     vocabulary = {f"t{i}": 1.0 + i / 10 for i in range(30)}

@@ -12,7 +12,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_right
 from collections import defaultdict
+from collections.abc import Callable
 from itertools import chain
 
 import pandas as pd
@@ -26,8 +28,10 @@ ASSIGN = re.compile(r"(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
-#: What may be a credential without a keyword: a long run with a digit and a letter.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+#: What may be a credential without a keyword: a run with a digit and a letter, or with capitals inside.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-]{8})(?:(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])|(?=(?:[^a-z\W]*+[a-z]++[A-Z]){2}))[A-Za-z0-9+/_=-]++")
+#: Shorter runs than this need more evidence in all than a run of this length, by this factor.
+FULL_LENGTH, SHORT_EVIDENCE = 16, 1.5
 WORD = re.compile(r"[^\W_]{8,}")
 SCAN = (
     "doc_id long, base array<struct<kind:int,start:int,end:int>>, labelled array<struct<kind:int,value:string>>, "
@@ -49,7 +53,25 @@ def base_spans(text: str) -> list[tuple[int, int, int, str]]:
 
 def other_runs(text: str, base: list[tuple[int, int, int, str]]) -> list[tuple[int, int, str]]:
     """``(start, end, characters)`` of possible credentials that overlap no span of the patterns."""
-    return [(m.start(), m.end(), m[0]) for m in CANDIDATE.finditer(text) if all(m.end() <= s or m.start() >= e for s, _, e, _ in base)]
+    free = outside([(s, e) for s, _, e, _ in base])
+    return [(m.start(), m.end(), m[0]) for m in CANDIDATE.finditer(text) if free(m.start(), m.end())]
+
+
+def outside(spans: list[tuple[int, int]]) -> Callable[[int, int], bool]:
+    """Whether a stretch of text overlaps none of ``spans``, which are ordered by start."""
+    starts, ends = [], []
+    for start, end in spans:
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+
+    def free(start: int, end: int) -> bool:
+        i = bisect_right(ends, start)
+        return i == len(starts) or starts[i] >= end
+
+    return free
 
 
 def _scan(batch) -> dict:
@@ -58,8 +80,8 @@ def _scan(batch) -> dict:
         text = text or ""
         base = base_spans(text)
         others = other_runs(text, base)
-        taken = [(s, e) for s, _, e, _ in base] + [(s, e) for s, e, _ in others]
-        word = next((m for m in chain(WORD.finditer(text, len(text) // 2), WORD.finditer(text)) if all(m.end() <= s or m.start() >= e for s, e in taken)), None)
+        free = outside(sorted([(s, e) for s, _, e, _ in base] + [(s, e) for s, e, _ in others]))
+        word = next((m for m in chain(WORD.finditer(text, len(text) // 2), WORD.finditer(text)) if free(m.start(), m.end())), None)
         out["base"].append([{"kind": k, "start": s, "end": e} for s, k, e, _ in base])
         out["labelled"].append([{"kind": k, "value": v} for _, k, _, v in base])
         out["others"].append([{"start": s, "end": e, "value": v} for s, e, v in others])
@@ -100,8 +122,14 @@ class FormatAutomaton:
                 self._fold(same, q)
                 # Folding may have given kept states new branches of the tree.
                 edge = sorted({(s[1], r, c) for r in kept for c, s in self.to[r].items() if s[1] not in kept})
-        # What the least typical example still reaches, per character.
-        self.least = min((self.log_likelihood(v) / max(len(v), 1) for v in examples), default=0.0)
+        # What examples reach per character: the least typical one, the mean, and the spread of single characters.
+        reached = [(self.log_likelihood(v) / max(len(v), 1), len(v)) for v in examples] or [(0.0, 1)]
+        self.least, self.mean = min(r for r, _ in reached), sum(r for r, _ in reached) / len(reached)
+        self.spread = math.sqrt(sum((r - self.mean) ** 2 * n for r, n in reached) / len(reached))
+
+    def least_of(self, length: int) -> float:
+        """What a credential of this length reaches per character; the mean of few characters varies more."""
+        return self.least - 0.1 if length >= FULL_LENGTH else min(self.least - 0.1, self.mean - 3 * self.spread / math.sqrt(length))
 
     def _alike(self, a: int, b: int) -> bool:
         """Whether both states end and go on with the same frequencies, and so do their successors (Hoeffding bound)."""
@@ -133,14 +161,14 @@ class FormatAutomaton:
                 else:
                     self.to[a][c] = [times, target]
 
-    def log_likelihood(self, value: str) -> float:
-        """Natural log of the probability of the format of ``value``; unseen steps get a small share."""
+    def log_likelihood(self, value: str, whole: bool = True) -> float:
+        """Natural log of the probability of the format of ``value``, or of one that begins so; unseen steps get a small share."""
         at, total = 0, 0.0
         for c in value:
             step = self.to[at].get(_CLASS.get(c, c))
             total += math.log(((step[0] if step else 0) + 0.1) / (self.n[at] + 0.1 * N_SYMBOLS))
             at = step[1] if step else 0
-        return total + math.log((self.ends[at] + 0.1) / (self.n[at] + 0.1 * N_SYMBOLS))
+        return total + math.log((self.ends[at] + 0.1) / (self.n[at] + 0.1 * N_SYMBOLS)) if whole else total
 
 
 class Formats:
@@ -154,9 +182,11 @@ class Formats:
     def match(self, value: str) -> bool:
         if not self.secret or not self.plain:
             return False
-        plain = self.plain.log_likelihood(value) / len(value)
-        found = ((f.log_likelihood(value) / len(value), f.least) for f in self.secret)
-        return any(likely >= least - 0.1 and likely - plain >= self.min_gain for likely, least in found)
+        whole = len(value) >= FULL_LENGTH
+        plain = self.plain.log_likelihood(value, whole) / len(value)
+        found = ((f.log_likelihood(value, whole) / len(value), f.least_of(len(value))) for f in self.secret)
+        gain = self.min_gain * (1.0 if whole else SHORT_EVIDENCE * FULL_LENGTH / len(value))
+        return any(likely >= least and likely - plain >= gain for likely, least in found)
 
 
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -181,8 +211,8 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """``doc_id, spans`` per row; ``spans`` is an array of ``(kind, start, end)`` in code points, end exclusive.
 
     Kinds: 0 assignments such as ``token = ...``, 1 access keys, 2 long hexadecimal runs, 3 other
-    runs whose format an automaton explains as well as its own examples and by at least
-    ``min_gain`` nats a character better than ordinary words. Null and empty texts have no spans; rows are independent, so repeated and
+    runs of eight characters or more whose format an automaton explains as well as its own examples and
+    by at least ``min_gain`` nats a character better than ordinary words, short runs by more. Null and empty texts have no spans; rows are independent, so repeated and
     null ids keep their rows; an empty table gives no rows; other columns are ignored. A corpus
     without labelled credentials teaches no formats, and only the patterns apply.
     """

@@ -1,6 +1,6 @@
 """Toxicity of texts from their nearest labelled examples.
 
-Texts are TF-IDF vectors over the word beginnings that tell the two classes apart. The nearest
+Texts are TF-IDF vectors over the words and word beginnings that tell the two classes apart. The nearest
 examples by cosine are found exactly: the inverted index is cut into blocks of examples, the
 largest weight of each term in each block bounds what a block can score, and blocks are read in
 the order of their bounds until none can still change the result. The neighbours vote by their
@@ -9,10 +9,14 @@ similarity, each standing for the labelled rows it was sampled from, which keeps
 
 from __future__ import annotations
 
+import re
 from collections import Counter
+from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,14 +25,29 @@ from tidings.llm.common import map_arrow, stored
 BLOCK = 64
 
 
+WORD = re.compile(r"[^\W_]+")
+#: Letters of scripts without spaces between words (Thai, Lao, Burmese, Khmer, Japanese, Chinese).
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]{2,}")
+
+
+@lru_cache(maxsize=200_000)
+def word_terms(run: str) -> tuple[str, ...]:
+    """The terms in a run of characters without white space: words, beginnings of longer ones, and pairs of letters where words aren't spaced."""
+    out = []
+    for word in WORD.findall(run):
+        out.append(word)
+        out += [f"{word[:n]}*" for n in (4, 5, 6, 7) if len(word) > n]
+        if not word.isascii():
+            out += [part[i : i + 2] for part in UNSPACED.findall(word) for i in range(len(part) - 1)]
+    return tuple(out)
+
+
 def terms(text: str | None) -> Counter:
-    """How often words begin with each run of four and of six characters, in lower case."""
+    """How often each term occurs in the whole text, in lower case and without punctuation."""
     out: Counter = Counter()
-    for word, n in Counter((text or "").lower().split()).items():
-        if len(word) >= 4:
-            out[word[:4]] += n
-            if len(word) >= 6:
-                out[word[:6]] += n
+    for run, n in Counter((text or "").lower().split()).items():
+        for term in word_terms(run) if len(run) < 100 else word_terms.__wrapped__(run):
+            out[term] += n
     return out
 
 
@@ -96,12 +115,30 @@ class ExampleIndex:
         ]
 
 
-def learn(docs: DataFrame, labels: DataFrame, usable: Column | None = None, max_examples: int = 4_000, max_terms: int = 1_000) -> ExampleIndex:
-    """Index of at most ``max_examples`` labelled documents of each class over at most ``max_terms`` terms.
+def document_frequencies(docs: DataFrame, chosen: list[str]) -> tuple[int, dict[str, int]]:
+    """The number of all documents and of those that hold each of the ``chosen`` terms, added up in each task first."""
+    wanted = docs.sparkSession.sparkContext.broadcast(frozenset(chosen))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: Counter = Counter()
+        for batch in batches:
+            held[""] += batch.num_rows  # no term is empty
+            for text in batch.column(0).to_pylist():
+                runs = set((text or "").lower().split())
+                held.update(wanted.value.intersection({t for run in runs for t in (word_terms(run) if len(run) < 100 else word_terms.__wrapped__(run))}))
+        yield pa.RecordBatch.from_arrays([pa.array(list(held), pa.string()), pa.array(list(held.values()), pa.int64())], names=["term", "n"])
+
+    counted = docs.select(F.col("text").cast("string")).mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()
+    found = {r["term"]: r["n"] for r in counted}
+    return found.pop("", 0), found
+
+
+def learn(docs: DataFrame, labels: DataFrame, usable: Column | None = None, max_examples: int = 4_000) -> ExampleIndex:
+    """Index of at most ``max_examples`` labelled documents of each class over the terms that tell the classes apart.
 
     ``usable`` is a condition on ``doc_id`` that keeps rows out of the training. The sample takes
     the rows whose hashed id is lowest; labels that are null or unclear (an id with both) are
-    left out. Terms are chosen by how surely their frequency differs between the classes.
+    left out. Terms are chosen by how surely their frequency differs between the classes; how rare they are is counted over all ``docs``.
     """
     spark = docs.sparkSession
     marks = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "toxic")
@@ -124,10 +161,10 @@ def learn(docs: DataFrame, labels: DataFrame, usable: Column | None = None, max_
     both = (F.col("in1") + F.col("in0")) / (n1 + n0)
     part = lambda k, n, p: k * F.log((k + 1e-9) / (n * p)) + (n - k) * F.log((n - k + 1e-9) / (n * (1 - p) + 1e-9))
     gain = part(F.col("in1"), n1, both) + part(F.col("in0"), n0, both)
-    telling = stats.withColumn("gain", gain).where("gain > 8").orderBy(F.desc("gain"), "term").limit(max_terms).collect()
+    telling = stats.withColumn("gain", gain).where("gain > 8").orderBy(F.desc("gain"), "term").collect()
     weights = {1: sizes.get(1, 0) / n1, 0: sizes.get(0, 0) / n0}
-    n_all = sum(sizes.values())
-    vocabulary = {r["term"]: float(np.log((1 + n_all) / (1 + r["in1"] * weights[1] + r["in0"] * weights[0])) + 1) for r in telling}
+    n_all, holders = document_frequencies(docs, [r["term"] for r in telling])
+    vocabulary = {r["term"]: float(np.log((1 + n_all) / (1 + holders.get(r["term"], 0))) + 1) for r in telling}
     keep = spark.createDataFrame([(t,) for t in vocabulary], "term string")
     pairs = sample.select("doc_id", "toxic", F.explode(F.arrays_zip("terms", "times")).alias("x")).select("doc_id", F.col("x.terms").alias("term"), F.col("x.times").alias("n"))
     pairs = pairs.join(F.broadcast(keep), "term").groupBy("doc_id").agg(F.collect_list(F.struct("term", "n")).alias("x"))
