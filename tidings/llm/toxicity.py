@@ -133,12 +133,13 @@ def document_frequencies(docs: DataFrame, chosen: list[str]) -> tuple[int, dict[
     return found.pop("", 0), found
 
 
-def learn(docs: DataFrame, labels: DataFrame, usable: Column | None = None, max_examples: int = 4_000) -> ExampleIndex:
+def learn(docs: DataFrame, labels: DataFrame, usable: Column | None = None, max_examples: int = 4_000, min_ratio: float = 3.0, min_gain: float = 0.01) -> ExampleIndex:
     """Index of at most ``max_examples`` labelled documents of each class over the terms that tell the classes apart.
 
     ``usable`` is a condition on ``doc_id`` that keeps rows out of the training. The sample takes
     the rows whose hashed id is lowest; labels that are null or unclear (an id with both) are
-    left out. Terms are chosen by how surely their frequency differs between the classes; how rare they are is counted over all ``docs``.
+    left out. Terms are chosen if they are surely more frequent in toxic examples, ``min_ratio``
+    times at least, and tell ``min_gain`` nats an example about the class; how rare they are is counted over all ``docs``.
     """
     spark = docs.sparkSession
     marks = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "toxic")
@@ -161,7 +162,9 @@ def learn(docs: DataFrame, labels: DataFrame, usable: Column | None = None, max_
     both = (F.col("in1") + F.col("in0")) / (n1 + n0)
     part = lambda k, n, p: k * F.log((k + 1e-9) / (n * p)) + (n - k) * F.log((n - k + 1e-9) / (n * (1 - p) + 1e-9))
     gain = part(F.col("in1"), n1, both) + part(F.col("in0"), n0, both)
-    telling = stats.withColumn("gain", gain).where("gain > 8").orderBy(F.desc("gain"), "term").collect()
+    # Words that toxic texts merely use somewhat more, as those of their commonest language, say nothing.
+    in1, in0 = (F.col("in1") + 0.5) / n1, (F.col("in0") + 0.5) / n0
+    telling = stats.where((gain > F.greatest(F.lit(8.0), F.lit(min_gain * (n1 + n0)))) & (in1 / in0 >= min_ratio)).orderBy("term").collect()
     weights = {1: sizes.get(1, 0) / n1, 0: sizes.get(0, 0) / n0}
     n_all, holders = document_frequencies(docs, [r["term"] for r in telling])
     vocabulary = {r["term"]: float(np.log((1 + n_all) / (1 + holders.get(r["term"], 0))) + 1) for r in telling}
