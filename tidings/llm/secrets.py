@@ -28,8 +28,8 @@ ASSIGN = re.compile(r"(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
-#: What may be a credential without a keyword: a run with a digit and a letter, or with capitals inside.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-]{8})(?:(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])|(?=(?:[^a-z\W]*+[a-z]++[A-Z]){2}))[A-Za-z0-9+/_=-]++")
+#: What may be a credential without a keyword: a run with a digit and a letter, or a long one with capitals inside.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-]{8})(?:(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])|(?=[A-Za-z0-9+/_=-]{16})(?=(?:[^a-z\W]*+[a-z]++[A-Z]){2}))[A-Za-z0-9+/_=-]++")
 #: Shorter runs than this need more evidence in all than a run of this length, by this factor.
 FULL_LENGTH, SHORT_EVIDENCE = 16, 1.5
 WORD = re.compile(r"[^\W_]{8,}")

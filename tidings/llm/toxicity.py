@@ -11,8 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,7 +29,6 @@ WORD = re.compile(r"[^\W_]+")
 UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]{2,}")
 
 
-@lru_cache(maxsize=200_000)
 def word_terms(run: str) -> tuple[str, ...]:
     """The terms in a run of characters without white space: words, beginnings of longer ones, and pairs of letters where words aren't spaced."""
     out = []
@@ -46,16 +44,39 @@ def terms(text: str | None) -> Counter:
     """How often each term occurs in the whole text, in lower case and without punctuation."""
     out: Counter = Counter()
     for run, n in Counter((text or "").lower().split()).items():
-        for term in word_terms(run) if len(run) < 100 else word_terms.__wrapped__(run):
+        for term in word_terms(run):
             out[term] += n
     return out
 
 
+class TermFinder:
+    """The terms of texts that are in ``chosen``; runs of characters without any are remembered and skipped."""
+
+    def __init__(self, chosen: Iterable[str], max_runs: int = 400_000):
+        self.chosen, self.without, self.max_runs = frozenset(chosen), set(), max_runs
+
+    def find(self, text: str | None) -> Counter:
+        out: Counter = Counter()
+        runs = (text or "").lower().split()
+        new = set(runs) - self.without
+        if new:
+            held = {run: [t for t in word_terms(run) if t in self.chosen] for run in new}
+            if len(self.without) < self.max_runs:
+                self.without.update(run for run, found in held.items() if not found and len(run) < 50)
+            telling = {run: found for run, found in held.items() if found}
+            if telling:
+                for run, n in Counter(filter(telling.__contains__, runs)).items():
+                    for term in telling[run]:
+                        out[term] += n
+        return out
+
+
 class ExampleIndex:
     """Inverted index of the examples with block maxima; ``nearest`` is exact."""
 
     def __init__(self, ids: np.ndarray, toxic: np.ndarray, weight: np.ndarray, rows: list[dict[str, int]], vocabulary: dict[str, float]):
         self.columns = {t: i for i, t in enumerate(vocabulary)}
+        self.finder = TermFinder(vocabulary)
         self.idf = np.asarray(list(vocabulary.values()), "f4")
         n = -(-max(len(ids), 1) // BLOCK) * BLOCK
         vectors = np.zeros((n, len(vocabulary)), "f4")
@@ -104,7 +125,7 @@ class ExampleIndex:
         return at_[best], s[best]
 
     def score(self, text: str | None, k: int, strength: float = 0.5) -> tuple[float, list[dict]]:
-        at, w = self.vector(terms(text))
+        at, w = self.vector(self.finder.find(text))
         if not len(at):
             return self.unseen, []
         found, cosine = self.nearest(at, w, k)
@@ -117,15 +138,13 @@ class ExampleIndex:
 
 def document_frequencies(docs: DataFrame, chosen: list[str]) -> tuple[int, dict[str, int]]:
     """The number of all documents and of those that hold each of the ``chosen`` terms, added up in each task first."""
-    wanted = docs.sparkSession.sparkContext.broadcast(frozenset(chosen))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter = Counter()
+        finder, held = TermFinder(chosen), Counter()
         for batch in batches:
             held[""] += batch.num_rows  # no term is empty
             for text in batch.column(0).to_pylist():
-                runs = set((text or "").lower().split())
-                held.update(wanted.value.intersection({t for run in runs for t in (word_terms(run) if len(run) < 100 else word_terms.__wrapped__(run))}))
+                held.update(finder.find(text).keys())
         yield pa.RecordBatch.from_arrays([pa.array(list(held), pa.string()), pa.array(list(held.values()), pa.int64())], names=["term", "n"])
 
     counted = docs.select(F.col("text").cast("string")).mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()
