@@ -52,7 +52,7 @@ def terms(text: str | None) -> Counter:
 class TermFinder:
     """The terms of texts that are in ``chosen``; runs of characters without any are remembered and skipped."""
 
-    def __init__(self, chosen: Iterable[str], max_runs: int = 400_000):
+    def __init__(self, chosen: Iterable[str], max_runs: int = 50_000):
         self.chosen, self.without, self.max_runs = frozenset(chosen), set(), max_runs
 
     def find(self, text: str | None) -> Counter:
