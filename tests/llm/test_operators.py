@@ -305,6 +305,42 @@ def test_links_across_chunks_match_brute_force(spark):
         assert [found[i] for i in range(60)] == links_
 
 
+def test_documents_with_a_common_passage_stay_apart(spark):
+    """Made-up texts that share a passage share bands now and then, but only near copies are grouped."""
+    prepare(spark)
+    draw = np.random.default_rng(8)
+    passage = [f"p{j}" for j in range(60)]
+    texts = [" ".join(passage + [f"w{j}" for j in draw.integers(0, 10**6, 60)]) for _ in range(400)]
+    texts += [t + " more" for t in texts[:5]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for rows in (50, 4_000):
+        found = {r["doc_id"]: (r["class_id"], r["n_links"]) for r in ngram_join.similarity_classes(docs, bucket_rows=rows).collect()}
+        assert found == {i: (i - 400 if i >= 400 else i, int(i < 5 or i >= 400)) for i in range(405)}
+
+
+def test_buckets_connect_what_brute_force_connects():
+    draw = np.random.default_rng(1)
+    bucket = np.sort(draw.integers(0, 12, 150))
+    kinds = draw.integers(0, 256, (4, 64), "u1")
+    marks = kinds[draw.integers(0, 4, 150)].copy()
+    marks[draw.random(marks.shape) < 0.1] = 0
+    size = draw.integers(90, 130, 150)
+    candidates = ngram_join.Candidates([m.tobytes() for m in marks], size, 0.8, 1e-6)
+
+    def groups(pairs):
+        name = list(range(150))
+        for a, b in pairs:
+            old, new = name[b], name[a]
+            name = [new if x == old else x for x in name]
+        return {frozenset(i for i in range(150) if name[i] == x) for x in name}
+
+    every = np.asarray([(a, b) for a, b in itertools.combinations(range(150), 2) if bucket[a] == bucket[b]])
+    want = every[candidates.remaining(every[:, 0], every[:, 1])]
+    one, other = ngram_join.connected_in_buckets(bucket, candidates)
+    assert groups(zip(one.tolist(), other.tolist())) == groups(want.tolist())
+    assert len(one) < 150 < len(want)
+
+
 def test_vector_links_match_brute_force(spark):
     prepare(spark)
     draw = np.random.default_rng(2)

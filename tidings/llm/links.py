@@ -8,7 +8,7 @@ links it found and one node it is connected with: rows grow with the nodes, not
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.llm.common import stored
@@ -23,10 +23,14 @@ def chunk_pairs(rows: DataFrame, key: str, node: str, most: int) -> DataFrame:
     Adds ``chunk, left, right``; group by ``key, left, right`` to see at most two chunks of about ``most`` rows.
     """
     sizes = rows.groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("_n")).where("_n > 1")
-    chunks = F.ceil(F.col("_n") / most)
-    out = rows.join(sizes, F.col(key) == F.col("_key")).withColumn("chunk", F.pmod(F.xxhash64(node), chunks))
+    return spread_pairs(rows.join(sizes, F.col(key) == F.col("_key")), F.ceil(F.col("_n") / most), node).drop("_key", "_n")
+
+
+def spread_pairs(rows: DataFrame, chunks: Column, node: str) -> DataFrame:
+    """``rows`` dealt by ``node`` to ``chunks`` chunks of their group, once per pair of chunks ``(left, right)`` that needs them."""
+    out = rows.withColumn("chunk", F.pmod(F.xxhash64(node), chunks))
     out = out.withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1)))
-    return out.withColumns({"left": F.least("chunk", "_other"), "right": F.greatest("chunk", "_other")}).drop("_key", "_n", "_other")
+    return out.withColumns({"left": F.least("chunk", "_other"), "right": F.greatest("chunk", "_other")}).drop("_other")
 
 
 class Links:

@@ -1,15 +1,17 @@
 """Similarity join of documents on word n-grams, with Bayesian pruning of candidates.
 
-Equal n-gram sets are joined by a digest. Different ones become candidates through bands of
+Equal n-gram sets are joined by a digest. Different ones become candidates if they share a band of
 MinHash values. Candidates compare further MinHash values a few at a time, and a pair is dropped
 as soon as the probability that its Jaccard similarity reaches the threshold, given the
-values equal so far, falls below a tolerance. The similarity of all others is computed exactly.
+values equal so far, falls below a tolerance. Only documents that the remaining pairs connect
+exchange their texts, and their similarity is computed exactly.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidings.llm.common import map_arrow, stored
-from tidings.llm.links import LINKS, Links, chunk_pairs, classes
+from tidings.llm.links import LINKS, Links, chunk_pairs, classes, spread_pairs
 from tidings.operators.graph import connected_components
 
 STEP, STEPS = 16, 4  # MinHash values compared at a time, and how often
@@ -70,12 +72,64 @@ def fewest_equal(n: int, threshold: float, tolerance: float) -> int:
     return n
 
 
-def similar_in_group(sets: list[np.ndarray], nodes: np.ndarray, copies: np.ndarray, chunk: np.ndarray, threshold: float, tolerance: float) -> Links:
+class Candidates:
+    """Pairs of sets that may reach ``threshold``, judged by the last byte of each further MinHash value.
+
+    Equal values have equal bytes, so bytes instead of values never drop a pair too early.
+    """
+
+    def __init__(self, marks: list[bytes], size: np.ndarray, threshold: float, tolerance: float):
+        self.marks = np.frombuffer(b"".join(marks), "u1").reshape(-1, STEP * STEPS)
+        self.size, self.threshold = size, threshold
+        self.need = [fewest_equal(STEP * (s + 1), threshold, tolerance) for s in range(STEPS)]
+
+    def remaining(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """Positions of the pairs ``one[k], other[k]`` that no comparison drops."""
+        a, b = self.size[one], self.size[other]
+        at = np.flatnonzero(np.minimum(a, b) >= self.threshold * np.maximum(a, b))
+        equal = np.zeros(len(at), "i8")
+        for s, need in enumerate(self.need):
+            part = slice(s * STEP, (s + 1) * STEP)
+            equal += (self.marks[one[at], part] == self.marks[other[at], part]).sum(1)
+            keep = equal >= need
+            at, equal = at[keep], equal[keep]
+        return at
+
+
+def connected_in_buckets(bucket: np.ndarray, candidates: Candidates) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of positions that connect all remaining candidates of each bucket; ``bucket`` is sorted.
+
+    Members that are connected already are not compared again, so near copies cost a comparison
+    each and give a pair each, however many they are.
+    """
+    n = len(bucket)
+    before = np.flatnonzero(bucket[1:] == bucket[:-1])
+    linked = before[candidates.remaining(before, before + 1)]
+    one, other = [linked], [linked + 1]
+    # Neighbours that differ leave a bucket of three or more in several parts.
+    start = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
+    joined = np.zeros(n, bool)
+    joined[linked + 1] = True
+    parts = np.add.reduceat((~joined).astype("i8"), start)
+    size = np.diff(np.r_[start, n])
+    for low, many in zip(start[(parts > 1) & (size > 2)].tolist(), size[(parts > 1) & (size > 2)].tolist()):
+        part = np.cumsum(~joined[low : low + many])
+        for i in range(many - 1):
+            at = i + 1 + np.flatnonzero(part[i + 1 :] != part[i])
+            at = at[candidates.remaining(np.full(len(at), low + i), low + at)]
+            if len(at):
+                new = at[np.unique(part[at], return_index=True)[1]]
+                one.append(np.full(len(new), low + i))
+                other.append(low + new)
+                part[np.isin(part, part[new])] = part[i]
+    return np.concatenate(one), np.concatenate(other)
+
+
+def similar_in_group(sets: list[np.ndarray], marks: list[bytes], nodes: np.ndarray, copies: np.ndarray, chunk: np.ndarray, threshold: float, tolerance: float) -> Links:
     """Links between the sets of one chunk, or between those of two chunks."""
     found = Links(nodes, copies)
     size = np.asarray(list(map(len, sets)))
-    marks = np.stack([minhash(s, STEP * STEPS, 2) for s in sets])
-    need = [fewest_equal(STEP * (s + 1), threshold, tolerance) for s in range(STEPS)]
+    candidates = Candidates(marks, size, threshold, tolerance)
     flat = np.unique(np.concatenate(sets), return_inverse=True)[1]
     start = np.cumsum(size) - size
     here = np.zeros(flat.max() + 1, bool)
@@ -84,13 +138,7 @@ def similar_in_group(sets: list[np.ndarray], nodes: np.ndarray, copies: np.ndarr
         at = np.arange(i + 1, len(sets))
         if two:
             at = at[chunk[at] != chunk[i]]
-        at = at[np.minimum(size[at], size[i]) >= threshold * np.maximum(size[at], size[i])]
-        equal = np.zeros(len(at), "i8")
-        for s in range(STEPS):
-            part = slice(s * STEP, (s + 1) * STEP)
-            equal += (marks[at, part] == marks[i, part]).sum(1)
-            keep = equal >= need[s]
-            at, equal = at[keep], equal[keep]
+        at = at[candidates.remaining(np.full(len(at), i), at)]
         if len(at):
             own = flat[start[i] : start[i] + size[i]]
             here[own] = True
@@ -110,6 +158,7 @@ def similarity_classes(
     bands: int = 30,
     band_size: int = 5,
     chunk_rows: int = 1_000,
+    bucket_rows: int = 4_000,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -125,10 +174,12 @@ def similarity_classes(
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
 
     def prints(batch) -> dict:
-        digests, keys = [], []
+        digests, keys, marks, sizes = [], [], [], []
         for text in batch.column(1).to_pylist():
             s = shingles(text, n)
             digests.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None)
+            marks.append(minhash(s, STEP * STEPS, 2).astype("u1").tobytes() if len(s) else None)
+            sizes.append(len(s))
             if len(s):
                 band = minhash(s, bands * band_size, 1).reshape(bands, band_size).astype("u8")
                 h = np.arange(1, bands + 1, dtype="u8")
@@ -138,28 +189,53 @@ def similarity_classes(
                 keys.append(h.view("i8"))
             else:
                 keys.append(None)
-        return {"doc_id": batch.column(0), "digest": digests, "bands": keys}
+        return {"doc_id": batch.column(0), "digest": digests, "bands": keys, "marks": marks, "size": sizes}
 
-    marked = stored(map_arrow(rows, prints, "doc_id long, digest binary, bands array<long>"), "ngram-prints")
+    marked = stored(map_arrow(rows, prints, "doc_id long, digest binary, bands array<long>, marks binary, size long"), "ngram-prints")
     # One node per distinct set, named by its first document.
-    sets = marked.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
+    sets = marked.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("bands", "marks", "size")))
     sets = stored(sets.withColumn("node", F.monotonically_increasing_id()), "ngram-sets")
     keys = sets.where("first is not null").select("node", F.explode("bands").alias("band"))
-    # Each band's nodes hang on its first one, so a band of any size gives a row per node.
-    heads = keys.groupBy(F.col("band").alias("h_band")).agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1")
-    stars = keys.join(heads, F.col("band") == F.col("h_band")).where("node != head").select("node", "head").distinct()
-    groups = connected_components(stars, "node", "head")
-    members = groups.join(sets.select(F.col("node").alias("s_node"), "first", "copies", "digest"), F.col("node") == F.col("s_node"))
-    members = members.select("node", "component", "first", "copies", "digest").join(rows, F.col("first") == F.col("doc_id"))
-    cells = chunk_pairs(members.select("node", "component", "copies", "digest", "text").dropDuplicates(["node", "digest", "text"]), "component", "node", chunk_rows)
+    # Near copies share many bands; of bands with the same members one is enough.
+    buckets = keys.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("head"), F.bit_xor(F.xxhash64("node")).alias("all")).where("n > 1")
+    buckets = buckets.groupBy("n", "head", "all").agg(F.min("band").alias("b_band"))
+    shared = keys.join(buckets.select("b_band", "n"), F.col("band") == F.col("b_band")).select(F.col("node").alias("k_node"), "band", "n")
+    shared = shared.join(sets.select("node", "marks", "size"), F.col("k_node") == F.col("node")).select("node", "band", "n", "marks", "size")
+    shared = spread_pairs(shared, F.ceil(F.col("n") / bucket_rows), "node").select("node", F.xxhash64("band", "left", "right").alias("bucket"), "marks", "size")
+
+    def connect(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        def edges(table):
+            node, bucket, size = (table.column(c).to_numpy() for c in ("node", "bucket", "size"))
+            one, other = connected_in_buckets(bucket, Candidates(table.column("marks").to_pylist(), size, threshold, tolerance))
+            return pa.RecordBatch.from_arrays([pa.array(node[one], pa.int64()), pa.array(node[other], pa.int64())], names=["src", "dst"])
+
+        held = None
+        for batch in batches:
+            held = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+            bucket = held.column("bucket").to_numpy()
+            # The last bucket may go on in the next batch.
+            whole = int(np.searchsorted(bucket, bucket[-1])) if len(bucket) else 0
+            if whole:
+                yield edges(held.slice(0, whole))
+                held = held.slice(whole)
+        if held is not None and held.num_rows:
+            yield edges(held)
+
+    likely = shared.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(connect, "src long, dst long")
+    groups = connected_components(stored(likely.distinct(), "ngram-likely"))
+    members = groups.join(sets.select(F.col("node").alias("s_node"), "first", "copies", "digest", "marks"), F.col("node") == F.col("s_node"))
+    members = members.select("node", "component", "first", "copies", "digest", "marks").join(rows, F.col("first") == F.col("doc_id"))
+    cells = chunk_pairs(members.select("node", "component", "copies", "digest", "marks", "text").dropDuplicates(["node", "digest", "text"]), "component", "node", chunk_rows)
 
     def compare(table):
         own: dict[int, tuple] = {}
-        for node, copies, digest, text, chunk in zip(*(table.column(c).to_pylist() for c in ("node", "copies", "digest", "text", "chunk"))):
+        for node, copies, digest, marks, text, chunk in zip(*(table.column(c).to_pylist() for c in ("node", "copies", "digest", "marks", "text", "chunk"))):
             s = shingles(text, n)
             # An id that repeats brings other texts along.
             if node not in own and len(s) and hashlib.blake2b(s.tobytes(), digest_size=16).digest() == digest:
-                own[node] = (s, copies, chunk)
+                own[node] = (s, copies, chunk, marks)
         if len(own) < 2:
             return Links(np.empty(0, "i8"), np.empty(0, "i8")).table()
         nodes = np.asarray(sorted(own), "i8")
@@ -168,7 +244,7 @@ def similarity_classes(
         chunk = np.asarray([f[2] for f in found])
         if two and chunk.min() == chunk.max():
             return Links(np.empty(0, "i8"), np.empty(0, "i8")).table()
-        return similar_in_group([f[0] for f in found], nodes, np.asarray([f[1] for f in found]), chunk, threshold, tolerance).table()
+        return similar_in_group([f[0] for f in found], [f[3] for f in found], nodes, np.asarray([f[1] for f in found]), chunk, threshold, tolerance).table()
 
     linked = classes(cells.groupBy("component", "left", "right").applyInArrow(compare, LINKS)).withColumnRenamed("node", "l_node")
     named = sets.select("node", "digest", "first", "copies").join(linked, F.col("node") == F.col("l_node"), "left")
