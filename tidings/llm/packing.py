@@ -34,7 +34,7 @@ class WordEncoder:
     control characters, and tokenizers that split otherwise, go through the tokenizer itself.
     """
 
-    def __init__(self, path: str, max_words: int = 700_000):
+    def __init__(self, path: str, max_words: int = 400_000):
         import regex
         from tokenizers import Tokenizer
 
