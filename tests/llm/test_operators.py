@@ -318,6 +318,10 @@ def test_documents_with_a_common_passage_stay_apart(spark):
         assert found == {i: (i - 400 if i >= 400 else i, int(i < 5 or i >= 400)) for i in range(405)}
 
 
+def test_archives_take_hadoop_names_of_stores():
+    assert [warc.store_uri(f) for f in ("s3a://b/x", "S3N://b/x", "s3://b/x", "hdfs://n/x", "file:/x", "/x")] == ["s3://b/x", "s3://b/x", "s3://b/x", "hdfs://n/x", "file:/x", "/x"]
+
+
 def test_buckets_connect_what_brute_force_connects():
     draw = np.random.default_rng(1)
     bucket = np.sort(draw.integers(0, 12, 150))

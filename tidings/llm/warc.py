@@ -24,6 +24,15 @@ INDEX = "page_id long, url string, payload_digest string, record_type string, fi
 RECORDS = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
 
 
+def store_uri(folder: str) -> str:
+    """``folder`` under the name that pyarrow knows its store by: Hadoop's ``s3a`` and ``s3n`` are its ``s3``.
+
+    Credentials then come from the environment or the machine's role, not from Hadoop's settings.
+    """
+    scheme, sep, path = folder.partition("://")
+    return f"s3://{path}" if sep and scheme.lower() in ("s3a", "s3n") else folder
+
+
 def _uri(page_id: int | None) -> str:
     return f"<urn:page:{'' if page_id is None else page_id}>"
 
@@ -80,7 +89,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 100,
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow.fs import FileSystem
 
-        fs, root = FileSystem.from_uri(folder)
+        fs, root = FileSystem.from_uri(store_uri(folder))
         fs.create_dir(root, recursive=True)
         name, out, at = f"part-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex}.warc.gz", None, 0
         try:
@@ -118,7 +127,7 @@ def read_records(index: DataFrame, folder: str, with_payload: bool = True, chunk
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow.fs import FileSystem
 
-        fs, root = FileSystem.from_uri(folder)
+        fs, root = FileSystem.from_uri(store_uri(folder))
         for batch in batches:
             for row in batch.to_pylist():
                 with fs.open_input_file(f"{root}/{row['file']}") as archive:
