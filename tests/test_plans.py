@@ -4,6 +4,7 @@ Python runs in the reading, cleaning and annotating paths."""
 import pytest
 
 from tidings import jobs
+from tidings.llm import ngram_join
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDF", "FlatMapGroupsInPandas")
 
@@ -43,3 +44,10 @@ def test_account_recency_order(spark, sf001):
     rows = jobs.sort_by_account_recency(spark, sf001).collect()
     keys = [(r["account"], -r["date"].timestamp(), -r["id"]) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_near_copy_bands_are_never_broadcast(spark):
+    sets = spark.createDataFrame([(1, 0, [5, 6], b"x", 3), (2, 1, [5, 7], b"y", 3), (3, 2, [8, 9], b"z", 3)], "first long, node long, bands array<long>, marks binary, size long")
+    shared = ngram_join.banded(sets)
+    assert "Broadcast" not in _plan(shared)
+    assert sorted((r["node"], r["band"], r["n"]) for r in shared.collect()) == [(0, 5, 2), (1, 5, 2)]

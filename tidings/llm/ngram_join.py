@@ -18,6 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidings.functions.plan import shuffled
 from tidings.llm.common import map_arrow, stored
 from tidings.llm.links import LINKS, Links, chunk_pairs, classes, spread_pairs
 from tidings.operators.graph import connected_components
@@ -150,6 +151,16 @@ def similar_in_group(sets: list[np.ndarray], marks: list[bytes], nodes: np.ndarr
     return found
 
 
+def banded(sets: DataFrame) -> DataFrame:
+    """``node, band, n, marks, size``: the sets that share a band with others, once per band, with its number of sets."""
+    keys = sets.where("first is not null").select("node", F.explode("bands").alias("band"))
+    # Near copies share many bands; of bands with the same members one is enough.
+    buckets = keys.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("head"), F.bit_xor(F.xxhash64("node")).alias("all")).where("n > 1")
+    buckets = buckets.groupBy("n", "head", "all").agg(F.min("band").alias("b_band"))
+    shared = keys.join(shuffled(buckets.select("b_band", "n")), F.col("band") == F.col("b_band")).select(F.col("node").alias("k_node"), "band", "n")
+    return shared.join(shuffled(sets.select("node", "marks", "size")), F.col("k_node") == F.col("node")).select("node", "band", "n", "marks", "size")
+
+
 def similarity_classes(
     docs: DataFrame,
     threshold: float = 0.8,
@@ -195,13 +206,7 @@ def similarity_classes(
     # One node per distinct set, named by its first document.
     sets = marked.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("bands", "marks", "size")))
     sets = stored(sets.withColumn("node", F.monotonically_increasing_id()), "ngram-sets")
-    keys = sets.where("first is not null").select("node", F.explode("bands").alias("band"))
-    # Near copies share many bands; of bands with the same members one is enough.
-    buckets = keys.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("head"), F.bit_xor(F.xxhash64("node")).alias("all")).where("n > 1")
-    buckets = buckets.groupBy("n", "head", "all").agg(F.min("band").alias("b_band"))
-    shared = keys.join(buckets.select("b_band", "n"), F.col("band") == F.col("b_band")).select(F.col("node").alias("k_node"), "band", "n")
-    shared = shared.join(sets.select("node", "marks", "size"), F.col("k_node") == F.col("node")).select("node", "band", "n", "marks", "size")
-    shared = spread_pairs(shared, F.ceil(F.col("n") / bucket_rows), "node").select("node", F.xxhash64("band", "left", "right").alias("bucket"), "marks", "size")
+    shared = spread_pairs(banded(sets), F.ceil(F.col("n") / bucket_rows), "node").select("node", F.xxhash64("band", "left", "right").alias("bucket"), "marks", "size")
 
     def connect(batches: Iterator) -> Iterator:
         import pyarrow as pa
