@@ -3,8 +3,9 @@ Python runs in the reading, cleaning and annotating paths."""
 
 import pytest
 
-from tidings import jobs
+from tidings import jobs, schemas
 from tidings.llm import ngram_join
+from tidings.plans import tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDF", "FlatMapGroupsInPandas")
 
@@ -51,3 +52,12 @@ def test_near_copy_bands_are_never_broadcast(spark):
     shared = ngram_join.banded(sets)
     assert "Broadcast" not in _plan(shared)
     assert sorted((r["node"], r["band"], r["n"]) for r in shared.collect()) == [(0, 5, 2), (1, 5, 2)]
+
+
+def test_landed_posts_are_never_broadcast(spark):
+    counters = "reply_count int, retweet_count int, like_count int, quote_count int"
+    stored = spark.createDataFrame([(10, "a", 1, 2, 3, 4), (11, "a", 1, 2, 3, 4)], "id long, account string, replies int, retweets int, likes int, quotes int")
+    stored = stored.selectExpr("*", *[f"cast(null as {f.dataType.simpleString()}) as {f.name}" for f in schemas.HEADLINES.fields if f.name not in stored.columns])
+    updated = tables.with_latest_counters(stored, spark.createDataFrame([(10, 9, None, 0, 5)], f"id long, {counters}"))
+    assert "Broadcast" not in _plan(updated)
+    assert sorted((r["id"], r["replies"], r["retweets"], r["likes"], r["quotes"]) for r in updated.collect()) == [(10, 9, 2, 0, 5), (11, 1, 2, 3, 4)]

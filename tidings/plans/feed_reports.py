@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidings import schemas
-from tidings.functions.plan import computed_once
+from tidings.functions.plan import computed_once, shuffled
 from tidings.functions.text import hashtags, is_repost, mentions
 from tidings.functions.timefn import utc_day
 from tidings.operators.cursors import drop_stored_posts, earliest_landing, latest_landing, tracked_accounts
@@ -67,7 +67,7 @@ def latest_engagement(posts: DataFrame) -> DataFrame:
 def engagement_growth(posts: DataFrame, headlines: DataFrame) -> DataFrame:
     latest = latest_engagement(posts)
     j = headlines.select("id", "account", "likes", "retweets").join(
-        latest.select("id", "like_count", "retweet_count"), "id", "inner"
+        shuffled(latest.select("id", "like_count", "retweet_count")), "id", "inner"
     )
     return j.select(
         "id",
@@ -135,7 +135,7 @@ def poll_yield(classified: DataFrame, headlines: DataFrame) -> DataFrame:
     unseen = posts.join(headlines.select("id"), "id", "left_anti")
     first_file = unseen.groupBy("id").agg(F.min(F.struct("landed_at", "file_path")).alias("_f"))
     fresh = first_file.groupBy(F.col("_f.file_path").alias("file_path")).agg(F.count(F.lit(1)).alias("n_fresh"))
-    return per_file.join(fresh, "file_path", "left").na.fill(0, ["n_fresh"]).select(
+    return per_file.join(shuffled(fresh), "file_path", "left").na.fill(0, ["n_fresh"]).select(
         "file_path", "account", "landed_at", "n_lines", "n_posts", "n_rejects", "n_fresh"
     )
 
