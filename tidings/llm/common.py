@@ -8,7 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.session import checkpoint_root, fresh_dir
+from tidings.session import checkpoint_root, stored
+
+__all__ = ["fold", "map_arrow", "prepare", "stored"]
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -42,13 +44,3 @@ def map_arrow(df: DataFrame, rows: Callable[[pa.RecordBatch], dict], schema: str
                 )
 
     return df.mapInArrow(run, schema)
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once as Parquet in the shared checkpoint folder and read back.
-
-    Cuts the lineage without tying it to one machine: later reads survive lost executors.
-    """
-    path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
