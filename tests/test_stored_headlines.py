@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -142,6 +143,27 @@ def test_search_ranks_by_relevance_and_keeps_phrases(spark, workdir):
     assert found == expected
 
 
+def test_parts_of_the_headlines_name_only_their_best(spark, workdir, monkeypatch):
+    """Searches for words that most headlines hold; all texts are made up."""
+    monkeypatch.setattr(search, "PART_TEXTS", 60)
+    monkeypatch.setattr(search, "PART_SEARCHES", 2)
+    rnd = random.Random(3)
+    docs = {i: rnd.choices(["de", "haven", "brand", "gent", "storm", "kust"], [30, 20, 9, 3, 2, 1], k=rnd.randint(2, 9)) for i in range(400)}
+    searches = [(1, ["de"], None), (2, ["de", "haven", "storm"], None), (3, ["kust", "brand", "de"], None), (4, ["gent"], "de haven de"), (5, ["de", "gent", "storm", "kust"], None)]
+    search.build_index(spark.createDataFrame([(i, " ".join(d)) for i, d in docs.items()], "id long, headline string"), f"{workdir}/index", buckets=3)
+    mean, expected = sum(map(len, docs.values())) / len(docs), []
+    for key, words, phrase in searches:
+        p = (phrase or "").split()
+        idf = {t: math.log(1 + (len(docs) - n + 0.5) / (n + 0.5)) for t in {*words, *p} for n in [sum(t in d for d in docs.values())]}
+        score = lambda d: round(sum(x * 2.2 * d.count(t) / (d.count(t) + 1.2 * (0.25 + 0.75 * len(d) / mean)) for t, x in idf.items()), 6)
+        held = [(-score(d), i) for i, d in docs.items() if idf.keys() & set(d) and (not p or any(d[k : k + len(p)] == p for k in range(len(d))))]
+        expected += [(key, rank, i, pytest.approx(-s, abs=2e-6)) for rank, (s, i) in enumerate(sorted(held)[:10], 1)]
+    found = search.ranked_search(spark, f"{workdir}/index", spark.createDataFrame(searches, "search_id long, words array<string>, phrase string"))
+    assert sorted(tuple(r) for r in found.collect()) == expected
+    # No row is made for a search and a headline before the best are chosen.
+    assert "FlatMapCoGroupsInArrow" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_summaries_of_earlier_days_stay(spark, workdir):
     def day(d, lemmas):
         row = list(headline_row(d, "a", f"2021-03-{d:02d} 09:00:00"))
