@@ -10,6 +10,7 @@ from fixtures import feed_df, outlets_df, post_json, stored_df, ts
 from tidings import schemas
 from tidings.operators.writes import BatchRejected, FactTable
 from tidings.plans import ingest
+from tidings.sources.posts import read_posts
 from tidings.streaming.ingest import start_stream_ingest
 
 
@@ -141,3 +142,11 @@ def test_backfill_appends_passed_over_posts_once(spark, workdir):
     run = lambda: sorted(r["id"] for r in backfill(table, read_posts(feed_df(spark)), outlets_df(spark), spark.createDataFrame([], schemas.GAZETTEER)).collect())
     assert run() == [9, 19]
     assert run() == [] and table.read().count() == 6
+
+
+def test_new_posts_are_parsed_once_however_often_they_are_read(spark):
+    fresh = ingest.new_posts(read_posts(feed_df(spark)), stored_df(spark), outlets_df(spark))
+    known = {r["id"] for r in stored_df(spark).collect()}
+    ids = [r["id"] for r in fresh.collect()]
+    assert ids and len(ids) == len(set(ids)) and not known & set(ids)
+    assert "parse_json" not in fresh._jdf.queryExecution().optimizedPlan().toString().lower()

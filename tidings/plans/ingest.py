@@ -29,6 +29,7 @@ from tidings.operators.cursors import (
 )
 from tidings.operators.quality import check_constraints, int_overflow
 from tidings.operators.writes import BatchRejected, FactTable, batch_size_and_fingerprint
+from tidings.session import stored as stored_once
 from tidings.sources.posts import classify_lines, rejects
 
 
@@ -61,10 +62,12 @@ def new_posts(
     cursors = account_cursors(stored, outlets, backfill_new)
     # Cursors only move forward, so a post older than the stored one is out in either mode.
     since = posts_since_cursor(posts, cursors)
-    known = _stored_ids_in_range(stored, since)
     if sequential_files:
+        known = _stored_ids_in_range(stored, since)
         return earliest_landing(posts_since_file_cursor(since.join(known, "id", "left_anti"), cursors))
-    return drop_stored_posts(since, known)
+    # Their ids, texts and entities are read in turn, which would each parse the landed lines again.
+    landed = stored_once(earliest_landing(since), "landed-posts")
+    return landed.join(_stored_ids_in_range(stored, landed), "id", "left_anti")
 
 
 def missed_posts(posts: DataFrame, stored: DataFrame, outlets: DataFrame) -> DataFrame:
